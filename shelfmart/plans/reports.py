@@ -6,8 +6,96 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.operators import reports
 from shelfmart.plans import common
+from shelfmart.plans.staging import STAGED_LINES_SQL
 from shelfmart.plans.warehouse import fact
 
+# Reference SQL (DuckDB) for the loaded star schema, built on the staged
+# lines: dimensions numbered in code-point order and the fact with margins
+# rounded half to even in integer arithmetic and profit bands.
+WAREHOUSE_SQL = STAGED_LINES_SQL + r""",
+margins AS (
+  SELECT id, CASE WHEN abs(m) < 100000 THEN CAST(m AS DECIMAL(18,0)) / 100 END::DECIMAL(5,2) AS profit_margin
+  FROM (
+    SELECT id, s * (q0 + CASE WHEN 2 * r > b THEN 1 WHEN 2 * r = b THEN q0 % 2 ELSE 0 END) AS m
+    FROM (
+      SELECT id, abs(n) // abs(d) AS q0, abs(n) % abs(d) AS r, abs(d) AS b,
+             CASE WHEN (n < 0) <> (d < 0) AND n <> 0 THEN -1 ELSE 1 END AS s
+      FROM (SELECT id, CAST(profit * 100 AS BIGINT) * 10000 AS n,
+                   CAST(total_amount * 100 AS BIGINT) AS d FROM accepted)
+      WHERE d <> 0))),
+books AS (SELECT title, CAST(row_number() OVER (ORDER BY title) AS BIGINT) AS book_id
+          FROM (SELECT DISTINCT title FROM accepted)),
+customers AS (SELECT customer_code, CAST(row_number() OVER (ORDER BY customer_code) AS BIGINT) AS customer_id
+              FROM (SELECT DISTINCT customer_code FROM accepted)),
+categories AS (SELECT category AS category_name, CAST(row_number() OVER (ORDER BY category) AS BIGINT) AS category_id
+               FROM (SELECT DISTINCT category FROM accepted)),
+locations AS (SELECT ship_city AS city, ship_state AS state,
+                     CAST(row_number() OVER (ORDER BY ship_city, ship_state) AS BIGINT) AS location_id
+              FROM (SELECT DISTINCT ship_city, ship_state FROM accepted)),
+calendar AS (SELECT CAST(row_number() OVER (ORDER BY d) AS BIGINT) AS date_id, CAST(d AS DATE) AS full_date
+             FROM range(DATE '2018-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d)),
+fact AS (
+  SELECT a.id AS source_id, a.id AS sale_id, cal.date_id, b.book_id, c.customer_id,
+         k.category_id, l.location_id, p.profit_range_id, a.quantity, a.item_price,
+         a.total_amount, a.profit, m.profit_margin, a.purchase_date
+  FROM accepted a
+  JOIN calendar cal ON cal.full_date = a.purchase_date
+  JOIN books b ON b.title = a.title
+  JOIN customers c ON c.customer_code = a.customer_code
+  JOIN categories k ON k.category_name = a.category
+  JOIN locations l ON l.city = a.ship_city AND l.state = a.ship_state
+  LEFT JOIN margins m ON m.id = a.id
+  LEFT JOIN profit_ranges p ON a.profit >= p.min_profit AND a.profit < p.max_profit)
+"""
+
+LOAD_WAREHOUSE_SQL = "WITH " + WAREHOUSE_SQL + "SELECT * FROM fact"
+
+SALES_BY_CATEGORY_SQL = "WITH " + WAREHOUSE_SQL + """
+SELECT k.category_name, count(*) AS total_sales, CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+       sum(f.total_amount) AS total_revenue, sum(f.profit) AS total_profit,
+       CAST(sum(f.profit_margin) AS DOUBLE) / count(f.profit_margin) AS avg_profit_margin
+FROM fact f JOIN categories k USING (category_id)
+GROUP BY k.category_name"""
+
+SALES_BY_DATE_SQL = "WITH " + WAREHOUSE_SQL + """
+SELECT c.full_date, CAST(year(c.full_date) AS INT) AS year, CAST(month(c.full_date) AS INT) AS month,
+       monthname(c.full_date) AS month_name, CAST(quarter(c.full_date) AS INT) AS quarter,
+       count(*) AS total_sales, sum(f.total_amount) AS total_revenue, sum(f.profit) AS total_profit
+FROM fact f JOIN calendar c USING (date_id)
+GROUP BY c.full_date ORDER BY c.full_date"""
+
+SALES_BY_LOCATION_SQL = "WITH " + WAREHOUSE_SQL + """
+SELECT l.state, l.city, count(*) AS total_sales, sum(f.total_amount) AS total_revenue,
+       sum(f.profit) AS total_profit
+FROM fact f JOIN locations l USING (location_id)
+GROUP BY l.state, l.city"""
+
+VERIFY_LOAD_SQL = "WITH " + WAREHOUSE_SQL + """
+SELECT (SELECT count(*) FROM fact) AS sales_count, (SELECT count(*) FROM books) AS book_count,
+       (SELECT count(*) FROM customers) AS customer_count,
+       (SELECT count(*) FROM locations) AS location_count,
+       DATE '2018-01-01' AS calendar_min, DATE '2025-12-31' AS calendar_max,
+       (SELECT count(*) FROM fact WHERE total_amount IS NULL) AS null_total_count,
+       (SELECT sum(total_amount) FROM fact) AS total_revenue,
+       (SELECT sum(profit) FROM fact) AS total_profit"""
+
+WAREHOUSE_QUALITY_REPORT_SQL = "WITH " + WAREHOUSE_SQL + """
+SELECT 'Total Sales Records' AS metric_name, CAST(count(*) AS VARCHAR) AS metric_value FROM fact
+UNION ALL SELECT 'Total Books', CAST(count(*) AS VARCHAR) FROM books
+UNION ALL SELECT 'Books with API Data', '0'
+UNION ALL SELECT 'Total Customers', CAST(count(*) AS VARCHAR) FROM customers
+UNION ALL SELECT 'Total Categories', CAST(count(*) AS VARCHAR) FROM categories
+UNION ALL SELECT 'Total Locations', CAST(count(*) AS VARCHAR) FROM locations
+UNION ALL SELECT 'Date Range', '2018-01-01 to 2025-12-31'
+UNION ALL SELECT 'Total Revenue', 'INR ' || coalesce(CAST(sum(total_amount) AS VARCHAR), '0') FROM fact
+UNION ALL SELECT 'Total Profit', 'INR ' || coalesce(CAST(sum(profit) AS VARCHAR), '0') FROM fact"""
+
+TRAINING_STAR_JOIN_SQL = "WITH " + WAREHOUSE_SQL + """
+SELECT f.source_id, f.profit, f.quantity, f.total_amount, k.category_name AS category,
+       l.city, l.state, CAST(month(f.purchase_date) AS INT) AS month,
+       CAST(quarter(f.purchase_date) AS INT) AS quarter
+FROM fact f JOIN categories k USING (category_id) JOIN locations l USING (location_id)"""
+
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of all staging lines; returns the fact with resolved keys."""
