@@ -104,8 +104,9 @@ def first_category_per_title(lines: DataFrame) -> DataFrame:
 
 def dim_book(lines: DataFrame, lookups: DataFrame | None = None) -> DataFrame:
     """One row per raw title: ``title_clean`` strips outer Unicode white
-    space, ``category`` is the first-seen category.  ``lookups`` (keyed by
-    ``title``) fills the ``api_*`` columns; without it they stay null."""
+    space, ``category`` is the first-seen category.  ``lookups`` (one row per
+    ``lookup_key``, the stripped title) fills the ``api_*`` columns, with
+    no-hit values for a title without a result; without it they stay null."""
     firsts = first_category_per_title(lines)
     ids = sequence_numbers(firsts, ["title"], "book_id")
     books = ids.select("book_id", "title",
@@ -113,8 +114,8 @@ def dim_book(lines: DataFrame, lookups: DataFrame | None = None) -> DataFrame:
     if lookups is None:
         return books.select("*", *[F.lit(None).cast(t).alias(c)
                                    for c, t in BOOK_LOOKUP_COLUMNS.items()])
-    api = lookups.select("title", *BOOK_LOOKUP_COLUMNS)
-    return books.join(api, "title", "left").select(
+    from shelfmart.operators.enrichment import attach_title_results
+    return attach_title_results(books, lookups.select("lookup_key", *BOOK_LOOKUP_COLUMNS)).select(
         "book_id", "title", "title_clean", "category", *BOOK_LOOKUP_COLUMNS)
 
 

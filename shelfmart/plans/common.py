@@ -42,8 +42,8 @@ def warehouse(spark: SparkSession, data_dir: str, processed_only: bool = False,
             staging = staging.where(F.col("processed"))
         lookups = None
         if enriched:
-            from shelfmart.plans.enrichment import title_lookups_by_raw_title
-            lookups = title_lookups_by_raw_title(spark, data_dir)
+            from shelfmart.plans.enrichment import title_lookup_results
+            lookups = title_lookup_results(spark, data_dir)
         root = new_run_dir(spark, "warehouse")
         return wh_plan.full_refresh(spark, staging, tables.profit_ranges(spark, data_dir),
                                     root, lookups=lookups)
