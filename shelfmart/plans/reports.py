@@ -149,3 +149,79 @@ def sales_book_extract(spark: SparkSession, data_dir: str, as_of_year: int = 202
     wh = common.warehouse(spark, data_dir, enriched=True)
     return reports.sales_book_extract(fact(wh), wh.table("dim_book"), wh.table("dim_customer"),
                                       wh.table("dim_category"), as_of_year)
+
+
+def incremental_fact(wh) -> DataFrame:
+    """Fact rows with their natural keys beside the ids."""
+    return (fact(wh)
+            .join(wh.table("dim_book").select("book_id", "title"), "book_id")
+            .join(wh.table("dim_customer").select("customer_id", "customer_code"), "customer_id")
+            .join(wh.table("dim_category").select("category_id", "category_name"), "category_id")
+            .join(wh.table("dim_location").select("location_id", "city", "state"), "location_id")
+            .select("source_id", "date_id", "book_id", "customer_id", "category_id",
+                    "location_id", "purchase_date", "title", "customer_code", "category_name",
+                    "city", "state", "total_amount", "profit"))
+
+
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the processed lines, then append the lines still waiting.
+
+    The warehouse of this job is its own copy, so appending never changes
+    the shared loads other jobs read.  Appending again adds nothing."""
+    from pyspark.sql import functions as F
+
+    from shelfmart.plans import warehouse as wh_plan
+    from shelfmart.session import new_run_dir
+    from shelfmart.sources import tables
+    staging_lines = tables.staging(spark, data_dir)
+    wh = wh_plan.full_refresh(spark, staging_lines.where(F.col("processed")),
+                              tables.profit_ranges(spark, data_dir),
+                              new_run_dir(spark, "incremental"))
+    wh_plan.append_pending(wh, staging_lines)
+    return incremental_fact(wh)
+
+INCREMENTAL_LOAD_SQL = "WITH " + WAREHOUSE_SQL.replace(
+    "accepted AS (SELECT * EXCLUDE (reasons) FROM staged WHERE len(reasons) = 0)",
+    "accepted AS (SELECT * EXCLUDE (reasons) FROM staged WHERE len(reasons) = 0),\n"
+    "old AS (SELECT * FROM accepted WHERE processed),\n"
+    "new AS (SELECT * FROM accepted WHERE NOT coalesce(processed, false))") .replace(
+    "books AS (SELECT title, CAST(row_number() OVER (ORDER BY title) AS BIGINT) AS book_id\n"
+    "          FROM (SELECT DISTINCT title FROM accepted)),", """books AS (
+  SELECT title, book_id FROM (SELECT title, CAST(row_number() OVER (ORDER BY title) AS BIGINT) AS book_id
+                              FROM (SELECT DISTINCT title FROM old))
+  UNION ALL
+  SELECT title, (SELECT count(DISTINCT title) FROM old) + row_number() OVER (ORDER BY title)
+  FROM (SELECT DISTINCT title FROM new WHERE title NOT IN (SELECT title FROM old))),""").replace(
+    "customers AS (SELECT customer_code, CAST(row_number() OVER (ORDER BY customer_code) AS BIGINT) AS customer_id\n"
+    "              FROM (SELECT DISTINCT customer_code FROM accepted)),", """customers AS (
+  SELECT customer_code, customer_id FROM (
+    SELECT customer_code, CAST(row_number() OVER (ORDER BY customer_code) AS BIGINT) AS customer_id
+    FROM (SELECT DISTINCT customer_code FROM old))
+  UNION ALL
+  SELECT customer_code, (SELECT count(DISTINCT customer_code) FROM old)
+                        + row_number() OVER (ORDER BY customer_code)
+  FROM (SELECT DISTINCT customer_code FROM new WHERE customer_code NOT IN (SELECT customer_code FROM old))),""").replace(
+    "categories AS (SELECT category AS category_name, CAST(row_number() OVER (ORDER BY category) AS BIGINT) AS category_id\n"
+    "               FROM (SELECT DISTINCT category FROM accepted)),", """categories AS (
+  SELECT category_name, category_id FROM (
+    SELECT category AS category_name, CAST(row_number() OVER (ORDER BY category) AS BIGINT) AS category_id
+    FROM (SELECT DISTINCT category FROM old))
+  UNION ALL
+  SELECT category, (SELECT count(DISTINCT category) FROM old) + row_number() OVER (ORDER BY category)
+  FROM (SELECT DISTINCT category FROM new WHERE category NOT IN (SELECT category FROM old))),""").replace(
+    "locations AS (SELECT ship_city AS city, ship_state AS state,\n"
+    "                     CAST(row_number() OVER (ORDER BY ship_city, ship_state) AS BIGINT) AS location_id\n"
+    "              FROM (SELECT DISTINCT ship_city, ship_state FROM accepted)),", """locations AS (
+  SELECT city, state, location_id FROM (
+    SELECT ship_city AS city, ship_state AS state,
+           CAST(row_number() OVER (ORDER BY ship_city, ship_state) AS BIGINT) AS location_id
+    FROM (SELECT DISTINCT ship_city, ship_state FROM old))
+  UNION ALL
+  SELECT ship_city, ship_state, (SELECT count(*) FROM (SELECT DISTINCT ship_city, ship_state FROM old))
+                                + row_number() OVER (ORDER BY ship_city, ship_state)
+  FROM (SELECT DISTINCT ship_city, ship_state FROM new n
+        WHERE NOT EXISTS (SELECT 1 FROM old o WHERE o.ship_city = n.ship_city AND o.ship_state = n.ship_state))),""") + """
+SELECT f.source_id, f.date_id, f.book_id, f.customer_id, f.category_id, f.location_id, f.purchase_date,
+       b.title, c.customer_code, k.category_name, l.city, l.state, f.total_amount, f.profit
+FROM fact f JOIN books b USING (book_id) JOIN customers c USING (customer_id)
+JOIN categories k USING (category_id) JOIN locations l USING (location_id)"""

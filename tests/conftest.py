@@ -16,13 +16,13 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="shelfmart-test-")
     session = build_session(master="local[8]", conf={
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": scratch,
         "spark.driver.memory": "8g",
     })
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shelfmart-test-"))
     yield session
     session.stop()
 
