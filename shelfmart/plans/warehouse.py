@@ -158,9 +158,10 @@ def append_pending(wh: Warehouse, staging: DataFrame) -> DataFrame:
              .unionByName(fact(wh).select("source_id")))
     pending = pending_lines(staging, taken)
     batch = f"{wh.path}/batches/b-{uuid.uuid4().hex[:12]}"
-    staged = stage_sales(pending, wh.calendar_start, wh.calendar_end)
-    _write(staged.withColumn("accepted", F.size("reasons") == 0), batch, partition_by="accepted")
-    batch_rows = spark.read.parquet(batch)
+    staged = stage_sales(pending, wh.calendar_start, wh.calendar_end) \
+        .withColumn("accepted", F.size("reasons") == 0)
+    _write(staged, batch, partition_by="accepted")
+    batch_rows = spark.read.schema(staged.schema).parquet(batch)
     lines = accepted_lines(batch_rows.where(_is_accepted()).drop("accepted"))
     rejected = batch_rows.where(~_is_accepted()).drop("accepted")
 
