@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmart.session import work_root
+from shelfmart.session import materialize
 
 _POS_MASK = (1 << 33) - 1
 
@@ -31,12 +31,11 @@ def sequence_numbers(df: DataFrame, order_cols: list[str], name: str,
     Strings compare by code point.  The numbering is the same for any input
     partitioning.  ``group_cols`` is meant for a few groups, such as classes.
     """
-    work_root(df.sparkSession)
     keys = [*group_cols, *order_cols]
-    ranged = (df.repartitionByRange(_partitions(df, partitions), *keys)
-                .sortWithinPartitions(*keys)
-                .withColumn("_seq_mid", F.monotonically_increasing_id())
-                .checkpoint())
+    ranged = materialize(df.repartitionByRange(_partitions(df, partitions), *keys)
+                           .sortWithinPartitions(*keys)
+                           .withColumn("_seq_mid", F.monotonically_increasing_id()),
+                         "numbered")
     ranged = (ranged.withColumn("_seq_pid", F.shiftright("_seq_mid", 33))
                     .withColumn("_seq_pos", F.col("_seq_mid").bitwiseAND(F.lit(_POS_MASK))))
     stats = (ranged.groupBy("_seq_pid", *group_cols)
@@ -63,10 +62,9 @@ def prefix_totals(df: DataFrame, order_col: str, weight_cols: list[str],
     Meant for histograms (one row per distinct value), whose size is the
     number of distinct values rather than the number of input rows.
     """
-    work_root(df.sparkSession)
-    ranged = (df.repartitionByRange(_partitions(df, partitions), order_col)
-                .withColumn("_pt_pid", F.spark_partition_id())
-                .checkpoint())
+    ranged = materialize(df.repartitionByRange(_partitions(df, partitions), order_col)
+                           .withColumn("_pt_pid", F.spark_partition_id()),
+                         "ranged")
     inside = (Window.partitionBy("_pt_pid").orderBy(order_col)
                     .rowsBetween(Window.unboundedPreceding, -1))
     within = ranged.withColumns({

@@ -150,3 +150,22 @@ def quality_report(fact: DataFrame, dim_book: DataFrame, dim_customer: DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def sales_by_fiscal_quarter(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Sales, revenue and profit per April-based fiscal year and quarter."""
+    per_day = fact.groupBy("date_id").agg(*_measures())
+    calendar = F.broadcast(dim_date.select("date_id", "fiscal_year", "fiscal_quarter"))
+    return (per_day.join(calendar, "date_id")
+                   .groupBy("fiscal_year", "fiscal_quarter")
+                   .agg(F.sum("total_sales").alias("total_sales"),
+                        F.sum("total_revenue").alias("total_revenue"),
+                        F.sum("total_profit").alias("total_profit"))
+                   .orderBy("fiscal_year", "fiscal_quarter"))
+
+
+def rejects_by_rule(quarantine: DataFrame, staged_lines: int) -> DataFrame:
+    """Rejected lines per broken rule with their share of all staged lines."""
+    return (quarantine.groupBy("rule").agg(F.count(F.lit(1)).alias("lines"))
+                      .withColumn("share", F.col("lines") / F.lit(max(staged_lines, 1)))
+                      .orderBy(F.desc("lines"), "rule"))

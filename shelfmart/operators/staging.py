@@ -66,9 +66,11 @@ def stage_sales(staging: DataFrame, start: dt.date = CALENDAR_START,
     """Every staging line typed, with ``reasons``: the broken rules in rule
     order, empty when the line is accepted.  One pass, no shuffle."""
     checks = rule_checks(start, end)
-    reasons = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]),
-        lambda r: r.isNotNull())
+    none = F.array().cast("array<string>")
+    # flatten of one- or zero-element arrays keeps the projection in
+    # whole-stage code generation (a lambda filter would not).
+    reasons = F.flatten(F.array(*[F.when(cond, F.array(F.lit(name))).otherwise(none)
+                                  for name, cond in checks.items()]))
     return typed_lines(staging).withColumn("reasons", reasons)
 
 

@@ -225,3 +225,27 @@ SELECT f.source_id, f.date_id, f.book_id, f.customer_id, f.category_id, f.locati
        b.title, c.customer_code, k.category_name, l.city, l.state, f.total_amount, f.profit
 FROM fact f JOIN books b USING (book_id) JOIN customers c USING (customer_id)
 JOIN categories k USING (category_id) JOIN locations l USING (location_id)"""
+
+
+def sales_by_fiscal_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per fiscal year (April to March) and fiscal quarter."""
+    wh = common.warehouse(spark, data_dir)
+    return reports.sales_by_fiscal_quarter(fact(wh), wh.table("dim_date"))
+
+
+def rejects_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many staged lines each warehouse rule keeps out, and their share."""
+    wh = common.warehouse(spark, data_dir)
+    total = spark.read.parquet(wh.table_path("staged")).count()
+    return reports.rejects_by_rule(wh.table("quarantine"), total)
+
+
+SALES_BY_FISCAL_QUARTER_SQL = "WITH " + WAREHOUSE_SQL + """
+SELECT CAST(year(purchase_date - INTERVAL 3 MONTH) AS INT) AS fiscal_year,
+       CAST(quarter(purchase_date - INTERVAL 3 MONTH) AS INT) AS fiscal_quarter,
+       count(*) AS total_sales, sum(total_amount) AS total_revenue, sum(profit) AS total_profit
+FROM fact GROUP BY ALL ORDER BY 1, 2"""
+
+REJECTS_BY_RULE_SQL = "WITH " + STAGED_LINES_SQL + """
+SELECT rule, count(*) AS lines, count(*) / (SELECT count(*) FROM staging_oltp) AS share
+FROM (SELECT unnest(reasons) AS rule FROM staged) GROUP BY rule"""

@@ -16,6 +16,8 @@ CASES = [
     ("verify_load", jobs.VERIFY_LOAD_SQL),
     ("warehouse_quality_report", jobs.WAREHOUSE_QUALITY_REPORT_SQL),
     ("training_star_join", jobs.TRAINING_STAR_JOIN_SQL),
+    ("sales_by_fiscal_quarter", jobs.SALES_BY_FISCAL_QUARTER_SQL),
+    ("rejects_by_rule", jobs.REJECTS_BY_RULE_SQL),
 ]
 
 
