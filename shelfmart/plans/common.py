@@ -29,23 +29,31 @@ def remember(spark: SparkSession, data_dir: str, name: str, build):
     return _BUILT[key]
 
 
-def warehouse(spark: SparkSession, data_dir: str, processed_only: bool = False,
-              enriched: bool = False) -> wh_plan.Warehouse:
+def warehouse(spark: SparkSession, data_dir: str,
+              processed_only: bool = False) -> wh_plan.Warehouse:
     """The full-refresh warehouse of the staging lines in ``data_dir``.
 
     ``processed_only`` loads only lines an earlier load took (processed
-    true); ``enriched`` fills the book dimension from the title lookups.
+    true).
     """
     def build():
         staging = tables.staging(spark, data_dir)
         if processed_only:
             staging = staging.where(F.col("processed"))
-        lookups = None
-        if enriched:
-            from shelfmart.plans.enrichment import title_lookup_results
-            lookups = title_lookup_results(spark, data_dir)
         root = new_run_dir(spark, "warehouse")
-        return wh_plan.full_refresh(spark, staging, tables.profit_ranges(spark, data_dir),
-                                    root, lookups=lookups)
+        return wh_plan.full_refresh(spark, staging, tables.profit_ranges(spark, data_dir), root)
 
-    return remember(spark, data_dir, f"warehouse:{processed_only}:{enriched}", build)
+    return remember(spark, data_dir, f"warehouse:{processed_only}", build)
+
+
+def enriched_books(spark: SparkSession, data_dir: str):
+    """The book dimension of :func:`warehouse` filled from the title lookups
+    (the dimension load fed by the enrichment output)."""
+    def build():
+        from shelfmart.plans.enrichment import title_lookup_results
+        wh = warehouse(spark, data_dir)
+        path = new_run_dir(spark, "dim-book-enriched")
+        wh_plan.write_enriched_books(wh, title_lookup_results(spark, data_dir), path)
+        return path
+
+    return spark.read.parquet(remember(spark, data_dir, "dim-book-enriched", build))

@@ -122,10 +122,10 @@ def open_library_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_book_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = common.warehouse(spark, data_dir, enriched=True)
-    return wh.table("dim_book").select("book_id", "title", "api_found", "api_author",
-                                       "api_first_publish_year", "api_isbn", "api_publisher",
-                                       "api_number_of_pages")
+    """The book dimension loaded with the title-lookup results."""
+    books = common.enriched_books(spark, data_dir)
+    return books.select("book_id", "title", "api_found", "api_author", "api_first_publish_year",
+                        "api_isbn", "api_publisher", "api_number_of_pages")
 
 
 def enrichment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,8 +188,8 @@ def enriched_features_run(spark: SparkSession, data_dir: str, as_of_year: int =
     def build():
         from shelfmart.plans.enrichment import google_books_run
         run = new_run_dir(spark, "enriched-features")
-        wh = common.warehouse(spark, data_dir, enriched=True)
-        books = wh.table("dim_book").select(
+        wh = common.warehouse(spark, data_dir)
+        books = common.enriched_books(spark, data_dir).select(
             "book_id", (F.lit(as_of_year) - F.coalesce("api_first_publish_year", F.lit(2020)))
             .cast("int").alias("book_age"),
             F.coalesce("api_found", F.lit(False)).cast("int").alias("has_api_data"))

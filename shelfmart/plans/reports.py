@@ -123,8 +123,8 @@ def sales_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten books by revenue, authors from the enriched book dimension."""
-    wh = common.warehouse(spark, data_dir, enriched=True)
-    return reports.top_books(fact(wh), wh.table("dim_book"), k=10)
+    wh = common.warehouse(spark, data_dir)
+    return reports.top_books(fact(wh), common.enriched_books(spark, data_dir), k=10)
 
 
 def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +146,9 @@ def training_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_book_extract(spark: SparkSession, data_dir: str, as_of_year: int = 2025) -> DataFrame:
-    wh = common.warehouse(spark, data_dir, enriched=True)
-    return reports.sales_book_extract(fact(wh), wh.table("dim_book"), wh.table("dim_customer"),
+    wh = common.warehouse(spark, data_dir)
+    return reports.sales_book_extract(fact(wh), common.enriched_books(spark, data_dir),
+                                      wh.table("dim_customer"),
                                       wh.table("dim_category"), as_of_year)
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,16 +78,37 @@ def write_staged(staging: DataFrame, wh: Warehouse) -> None:
     _write(reject_rows(wh.staged(False)), wh.table_path("quarantine"))
 
 
+def run_together(steps: list) -> None:
+    """Run independent write steps as concurrent Spark jobs.
+
+    Each step is a small job on its own; submitted together they share the
+    cluster's cores instead of leaving them idle one job at a time."""
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        for f in [pool.submit(step) for step in steps]:
+            f.result()
+
+
 def write_dimensions(wh: Warehouse, ranges: DataFrame, lookups: DataFrame | None = None) -> None:
     """Write the six dimensions from the accepted lines."""
     lines = wh.accepted()
-    _write(dims.dim_date(wh.spark, wh.calendar_start, wh.calendar_end), wh.table_path("dim_date"))
-    _write(dims.dim_category(lines), wh.table_path("dim_category"))
-    _write(dims.dim_location(lines), wh.table_path("dim_location"))
-    _write(dims.dim_book(lines, lookups), wh.table_path("dim_book"))
-    _write(dims.dim_customer(lines), wh.table_path("dim_customer"))
-    _write(ranges.select("profit_range_id", "range_name", "min_profit", "max_profit",
-                         "description"), wh.table_path("dim_profit_range"))
+    run_together([
+        lambda: _write(dims.dim_date(wh.spark, wh.calendar_start, wh.calendar_end),
+                       wh.table_path("dim_date")),
+        lambda: _write(dims.dim_category(lines), wh.table_path("dim_category")),
+        lambda: _write(dims.dim_location(lines), wh.table_path("dim_location")),
+        lambda: _write(dims.dim_book(lines, lookups), wh.table_path("dim_book")),
+        lambda: _write(dims.dim_customer(lines), wh.table_path("dim_customer")),
+        lambda: _write(ranges.select("profit_range_id", "range_name", "min_profit", "max_profit",
+                                     "description"), wh.table_path("dim_profit_range")),
+    ])
+
+
+def write_enriched_books(wh: Warehouse, lookups: DataFrame, path: str) -> DataFrame:
+    """Write the book dimension of ``wh``'s accepted lines filled from the
+    title lookups.  Book ids depend only on the raw titles, so they equal the
+    ids in ``wh``'s own book dimension and its fact."""
+    _write(dims.dim_book(wh.accepted(), lookups), path)
+    return wh.spark.read.parquet(path)
 
 
 def write_fact(wh: Warehouse, lines: DataFrame, mode: str = "overwrite") -> None:
@@ -127,9 +149,9 @@ def full_refresh(spark: SparkSession, staging: DataFrame, ranges: DataFrame, roo
     wh = Warehouse(spark, f"{root}/v-{uuid.uuid4().hex[:12]}", calendar_start, calendar_end)
     write_staged(staging, wh)
     write_dimensions(wh, ranges, lookups)
-    write_fact(wh, wh.accepted())
     taken = spark.read.parquet(wh.table_path("staged")).select(F.col("id").alias("source_id"))
-    _write(taken, wh.table_path("load_log"))
+    run_together([lambda: write_fact(wh, wh.accepted()),
+                  lambda: _write(taken, wh.table_path("load_log"))])
     check_load(wh)
     spark.createDataFrame([(wh.path,)], "path string").write.mode("overwrite") \
         .json(f"{root}/_current")
@@ -171,15 +193,6 @@ def append_pending(wh: Warehouse, staging: DataFrame) -> DataFrame:
         fresh = assigned.where(F.col("is_new")).drop("is_new")
         _write(extra(fresh), wh.table_path(table), mode="append")
 
-    append_members("dim_category", lines.select(F.col("category").alias("category_name")),
-                   ["category_name"], "category_id",
-                   lambda d: d.select("category_id", "category_name",
-                                      F.lit(None).cast("string").alias("category_description")))
-    append_members("dim_location", lines.select(F.col("ship_city").alias("city"),
-                                                F.col("ship_state").alias("state")),
-                   ["city", "state"], "location_id",
-                   lambda d: d.select("location_id", "city", "state", F.lit("India").alias("country"),
-                                      F.lit("Unknown").alias("region")))
     book_cols = wh.table("dim_book").columns
     firsts = dims.first_category_per_title(lines)
 
@@ -190,7 +203,6 @@ def append_pending(wh: Warehouse, staging: DataFrame) -> DataFrame:
                              F.lit(None).cast(dims.BOOK_LOOKUP_COLUMNS.get(c, "string")).alias(c)
                              for c in book_cols])
 
-    append_members("dim_book", lines.select("title"), ["title"], "book_id", book_rows)
     totals = dims.finish_customer_totals(dims.customer_totals(lines))
 
     def customer_rows(d):
@@ -199,8 +211,22 @@ def append_pending(wh: Warehouse, staging: DataFrame) -> DataFrame:
             F.lit("Individual").alias("customer_type"), "first_purchase_date",
             "total_purchases", "total_amount_spent")
 
-    append_members("dim_customer", lines.select("customer_code"), ["customer_code"],
-                   "customer_id", customer_rows)
+    run_together([
+        lambda: append_members(
+            "dim_category", lines.select(F.col("category").alias("category_name")),
+            ["category_name"], "category_id",
+            lambda d: d.select("category_id", "category_name",
+                               F.lit(None).cast("string").alias("category_description"))),
+        lambda: append_members(
+            "dim_location", lines.select(F.col("ship_city").alias("city"),
+                                         F.col("ship_state").alias("state")),
+            ["city", "state"], "location_id",
+            lambda d: d.select("location_id", "city", "state", F.lit("India").alias("country"),
+                               F.lit("Unknown").alias("region"))),
+        lambda: append_members("dim_book", lines.select("title"), ["title"], "book_id", book_rows),
+        lambda: append_members("dim_customer", lines.select("customer_code"), ["customer_code"],
+                               "customer_id", customer_rows),
+    ])
     write_fact(wh, lines, mode="append")
     _write(reject_rows(rejected), wh.table_path("quarantine"), mode="append")
     _write(batch_rows.select(F.col("id").alias("source_id")), wh.table_path("load_log"),
