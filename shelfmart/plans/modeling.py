@@ -23,7 +23,7 @@ from shelfmart.operators.ordering import exact_median, sequence_numbers
 from shelfmart.operators.quality import null_counts
 from shelfmart.plans import common, reports
 from shelfmart.plans.warehouse import fact
-from shelfmart.session import new_run_dir
+from shelfmart.session import materialize, new_run_dir
 from shelfmart.sources import tables
 
 MODEL_NAME = "GradientBoostingClassifier"
@@ -82,7 +82,7 @@ def classifier_run(spark: SparkSession, data_dir: str, **model_overrides) -> str
     def build():
         run = new_run_dir(spark, "profit-classifier")
         labelled, threshold = labelled_rows(spark, data_dir)
-        labelled = labelled.checkpoint()
+        labelled = materialize(labelled, "model-input")
         print("null counts of the model input:")
         print({r["column_name"]: r["null_count"] for r in null_counts(labelled).collect()})
         print("label shares:", [tuple(r) for r in fx.label_distribution(labelled).collect()])
@@ -239,7 +239,7 @@ def regression_run(spark: SparkSession, data_dir: str) -> str:
     def build():
         run = new_run_dir(spark, "regressors")
         rows = prepare_enriched_features(spark, data_dir).withColumn("_test", holdout_flag())
-        frame = models.regression_frame(rows).checkpoint()
+        frame = materialize(models.regression_frame(rows), "regression-input")
         train, test = frame.where(~F.col("_test")), frame.where(F.col("_test"))
         scores = []
         for name, est in models.regression_estimators().items():
@@ -296,8 +296,8 @@ def cross_validate_r2(spark: SparkSession, data_dir: str, k: int = 5, seed: int
     rows = prepare_enriched_features(spark, data_dir) \
         .withColumn("_h", F.xxhash64(F.lit(seed), F.col("source_id")))
     numbered = sequence_numbers(rows, ["_h", "source_id"], "_n", start=0)
-    frame = models.regression_frame(numbered.withColumn("fold", F.pmod("_n", F.lit(k)))) \
-        .checkpoint()
+    frame = materialize(models.regression_frame(numbered.withColumn("fold", F.pmod("_n", F.lit(k)))),
+                        "folds")
     out = []
     for name, est in models.regression_estimators(seed).items():
         r2s = []

@@ -9,7 +9,7 @@ from shelfmart.operators import dimensions as dims
 from shelfmart.operators import staging as stg
 from shelfmart.operators.facts import assign_range
 from shelfmart.plans import common
-from shelfmart.session import new_run_dir
+from shelfmart.session import materialize, new_run_dir
 from shelfmart.sources import tables
 
 # Reference SQL (DuckDB) for the typed staging lines with their broken rules.
@@ -231,7 +231,7 @@ def merge_lifetime_step(spark: SparkSession, totals_path: str, ledger_path: str,
     to the ledger, so repeating the step with the same lines changes nothing.
     """
     merged_ids = spark.read.parquet(ledger_path).select(F.col("source_id").alias("id"))
-    new_lines = lines.join(merged_ids, "id", "left_anti").checkpoint()
+    new_lines = materialize(lines.join(merged_ids, "id", "left_anti"), "merge-lines")
     current = spark.read.parquet(totals_path)
     dims.merge_customer_totals(current, new_lines).write.mode("overwrite").parquet(out_path)
     new_lines.select(F.col("id").alias("source_id")).write.mode("append").parquet(ledger_path)
