@@ -1,5 +1,5 @@
 """Model metrics as aggregations: nothing but a few counts or sums reaches
-the driver, and no pairs of rows are formed."""
+Spark's driver, and no pairs of rows are formed."""
 
 from __future__ import annotations
 

@@ -25,7 +25,7 @@ TITLE_COLUMNS = list(enr.TITLE_COLUMN_TYPES)
 VOLUME_COLUMNS = list(enr.VOLUME_COLUMN_TYPES)
 CACHE_COLUMNS = ["cache_key", "rating", "ratings_count", "page_count", "categories", "description"]
 
-# Reference SQL (DuckDB) for the lookup keys of the staging titles.
+# Expected rows in SQL (DuckDB): the lookup keys of the staging titles.
 LOOKUP_KEYS_SQL = r"""
 WITH k AS (
   SELECT regexp_replace(title, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS lookup_key

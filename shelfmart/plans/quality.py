@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmart.operators import quality as q
 from shelfmart.sources import tables
 
-# Reference SQL (DuckDB) for missing values per staging column.
+# Expected rows in SQL (DuckDB): missing values per staging column.
 NULL_COUNTS_SQL = """
 SELECT column_name, null_count FROM (
   UNPIVOT (SELECT count_if(id IS NULL) AS id, count_if(purchase_date IS NULL) AS purchase_date,

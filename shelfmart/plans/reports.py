@@ -9,7 +9,7 @@ from shelfmart.plans import common
 from shelfmart.plans.staging import STAGED_LINES_SQL
 from shelfmart.plans.warehouse import fact
 
-# Reference SQL (DuckDB) for the loaded star schema, built on the staged
+# Expected rows in SQL (DuckDB): the loaded star schema, built on the staged
 # lines: dimensions numbered in code-point order and the fact with margins
 # rounded half to even in integer arithmetic and profit bands.
 WAREHOUSE_SQL = STAGED_LINES_SQL + r""",

@@ -12,8 +12,8 @@ from shelfmart.plans import common
 from shelfmart.session import materialize, new_run_dir
 from shelfmart.sources import tables
 
-# Reference SQL (DuckDB) for the typed staging lines with their broken rules.
-# Other reference queries build on it as a common table expression.
+# Expected rows in SQL (DuckDB): the typed staging lines with their broken rules.
+# Other expected-rows queries build on it as a common table expression.
 STAGED_LINES_SQL = r"""
 typed AS (
   SELECT id,

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same files."""
+"""Compare a Spark result with the rows a DuckDB query over the same files expects."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ def _key(row):
 
 
 def assert_same_rows(df, data_dir: str, sql: str, ordered: bool = False) -> int:
-    """Assert the Spark rows equal the reference rows (as multisets unless
+    """Assert the Spark rows equal the expected rows (as multisets unless
     ``ordered``); returns the row count."""
     got = rows_of_spark(df)
     want = rows_of_sql(data_dir, sql)

@@ -28,11 +28,11 @@ def data_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
-def test_lookup_keys_match_reference(spark, data_dir):
+def test_lookup_keys_match_sql(spark, data_dir):
     assert_same_rows(jobs.lookup_keys(spark, data_dir), data_dir, jobs.LOOKUP_KEYS_SQL)
 
 
-def test_fetch_titles_match_reference(spark, data_dir):
+def test_fetch_titles_match_sql(spark, data_dir):
     assert_same_rows(jobs.fetch_titles(spark, data_dir), data_dir, jobs.FETCH_TITLES_SQL)
 
 

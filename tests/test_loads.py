@@ -11,7 +11,7 @@ from shelfmart.sources import tables
 from tests.oracle import assert_same_rows, rows_of_spark
 
 
-def test_incremental_load_matches_reference(spark, sf001):
+def test_incremental_load_matches_sql(spark, sf001):
     assert_same_rows(reports.incremental_load(spark, sf001), sf001, reports.INCREMENTAL_LOAD_SQL)
 
 

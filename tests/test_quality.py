@@ -1,4 +1,4 @@
-"""Profiles and key checks against reference SQL and exact counts."""
+"""Profiles and key checks against expected-rows SQL and exact counts."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def data_dir(request):
 @pytest.mark.parametrize("name,sql", [("null_counts", jobs.NULL_COUNTS_SQL),
                                       ("profile_distinct", jobs.PROFILE_DISTINCT_SQL),
                                       ("check_unique", jobs.CHECK_UNIQUE_SQL)])
-def test_matches_reference(spark, data_dir, name, sql):
+def test_matches_sql(spark, data_dir, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, data_dir), data_dir, sql)
 
 

@@ -1,4 +1,4 @@
-"""Warehouse load and reports against reference SQL, plus report invariants."""
+"""Warehouse load and reports against expected-rows SQL, plus report invariants."""
 
 from __future__ import annotations
 
@@ -22,12 +22,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, sf001, name, sql):
+def test_matches_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_on_odd_rows(spark, odd, name, sql):
+def test_matches_sql_on_odd_rows(spark, odd, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, odd), odd, sql)
 
 

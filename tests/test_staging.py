@@ -1,4 +1,4 @@
-"""Staging rules, margins, bands and dimensions against reference SQL."""
+"""Staging rules, margins, bands and dimensions against expected-rows SQL."""
 
 from __future__ import annotations
 
@@ -27,12 +27,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, sf001, name, sql):
+def test_matches_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_on_odd_rows(spark, odd, name, sql):
+def test_matches_sql_on_odd_rows(spark, odd, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, odd), odd, sql)
 
 
