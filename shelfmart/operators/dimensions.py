@@ -167,3 +167,30 @@ def merge_customer_totals(current: DataFrame, new_lines: DataFrame) -> DataFrame
         F.when(F.col("total_amount_spent").isNull() & F.col("_s").isNull(), F.lit(None))
          .otherwise(F.coalesce(F.col("total_amount_spent").cast("decimal(22,2)"), F.lit(0)) +
                     F.coalesce("_s", F.lit(0))).alias("total_amount_spent")))
+
+
+AUDITED_WITH_UPDATE = {"dim_book", "dim_customer"}
+
+
+def with_audit_columns(df: DataFrame, as_of: dt.datetime, updated: bool = False) -> DataFrame:
+    """Add the load time as ``created_at`` (and ``updated_at``)."""
+    stamp = F.lit(as_of).cast("timestamp_ntz")
+    cols = {"created_at": stamp}
+    if updated:
+        cols["updated_at"] = stamp
+    return df.withColumns(cols)
+
+
+def align_to(df: DataFrame, schema, as_of: dt.datetime) -> DataFrame:
+    """Rows of ``df`` in the column order and types of ``schema``: audit
+    columns take ``as_of``, other absent columns are typed nulls."""
+    stamp = F.lit(as_of).cast("timestamp_ntz")
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif field.name in ("created_at", "updated_at"):
+            cols.append(stamp.alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)

@@ -178,11 +178,13 @@ def fiscal_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return common.warehouse(spark, data_dir).table("dim_category")
+    return common.warehouse(spark, data_dir).table("dim_category") \
+        .select("category_id", "category_name", "category_description")
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return common.warehouse(spark, data_dir).table("dim_location")
+    return common.warehouse(spark, data_dir).table("dim_location") \
+        .select("location_id", "city", "state", "country", "region")
 
 
 def dim_book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +193,9 @@ def dim_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return common.warehouse(spark, data_dir).table("dim_customer")
+    return common.warehouse(spark, data_dir).table("dim_customer").select(
+        "customer_id", "customer_code", "customer_name", "customer_type", "first_purchase_date",
+        "total_purchases", "total_amount_spent")
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

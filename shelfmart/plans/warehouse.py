@@ -42,6 +42,10 @@ class Warehouse:
     path: str
     calendar_start: dt.date = CALENDAR_START
     calendar_end: dt.date = CALENDAR_END
+    as_of: dt.datetime | None = None
+
+    def stamp(self) -> dt.datetime:
+        return self.as_of or dt.datetime.now().replace(microsecond=0)
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -89,17 +93,23 @@ def run_together(steps: list) -> None:
 
 
 def write_dimensions(wh: Warehouse, ranges: DataFrame, lookups: DataFrame | None = None) -> None:
-    """Write the six dimensions from the accepted lines."""
+    """Write the six dimensions from the accepted lines, each with its audit
+    columns."""
     lines = wh.accepted()
+    as_of = wh.stamp()
+
+    def put(name: str, df: DataFrame):
+        updated = name in dims.AUDITED_WITH_UPDATE
+        return lambda: _write(dims.with_audit_columns(df, as_of, updated), wh.table_path(name))
+
     run_together([
-        lambda: _write(dims.dim_date(wh.spark, wh.calendar_start, wh.calendar_end),
-                       wh.table_path("dim_date")),
-        lambda: _write(dims.dim_category(lines), wh.table_path("dim_category")),
-        lambda: _write(dims.dim_location(lines), wh.table_path("dim_location")),
-        lambda: _write(dims.dim_book(lines, lookups), wh.table_path("dim_book")),
-        lambda: _write(dims.dim_customer(lines), wh.table_path("dim_customer")),
-        lambda: _write(ranges.select("profit_range_id", "range_name", "min_profit", "max_profit",
-                                     "description"), wh.table_path("dim_profit_range")),
+        put("dim_date", dims.dim_date(wh.spark, wh.calendar_start, wh.calendar_end)),
+        put("dim_category", dims.dim_category(lines)),
+        put("dim_location", dims.dim_location(lines)),
+        put("dim_book", dims.dim_book(lines, lookups)),
+        put("dim_customer", dims.dim_customer(lines)),
+        put("dim_profit_range", ranges.select("profit_range_id", "range_name", "min_profit",
+                                              "max_profit", "description")),
     ])
 
 
@@ -107,7 +117,7 @@ def write_enriched_books(wh: Warehouse, lookups: DataFrame, path: str) -> DataFr
     """Write the book dimension of ``wh``'s accepted lines filled from the
     title lookups.  Book ids depend only on the raw titles, so they equal the
     ids in ``wh``'s own book dimension and its fact."""
-    _write(dims.dim_book(wh.accepted(), lookups), path)
+    _write(dims.with_audit_columns(dims.dim_book(wh.accepted(), lookups), wh.stamp(), True), path)
     return wh.spark.read.parquet(path)
 
 
@@ -117,13 +127,14 @@ def write_fact(wh: Warehouse, lines: DataFrame, mode: str = "overwrite") -> None
     fact = fact_sales(lines, wh.table("dim_book"), wh.table("dim_customer"),
                       wh.table("dim_category"), wh.table("dim_location"),
                       wh.table("dim_profit_range"), wh.calendar_start)
-    _write(fact.withColumn("purchase_year", F.year("purchase_date")),
+    stamped = dims.with_audit_columns(fact, wh.stamp())
+    _write(stamped.withColumn("purchase_year", F.year("purchase_date")),
            wh.table_path("fact_sales"), mode=mode, partition_by="purchase_year")
 
 
 def fact(wh: Warehouse) -> DataFrame:
     """The fact without its partition column."""
-    return wh.table("fact_sales").drop("purchase_year")
+    return wh.table("fact_sales").drop("purchase_year", "created_at")
 
 
 def check_load(wh: Warehouse) -> DataFrame:
@@ -146,7 +157,8 @@ def full_refresh(spark: SparkSession, staging: DataFrame, ranges: DataFrame, roo
 
     ``lookups`` (title-keyed ``api_*`` columns) enriches the book dimension.
     """
-    wh = Warehouse(spark, f"{root}/v-{uuid.uuid4().hex[:12]}", calendar_start, calendar_end)
+    wh = Warehouse(spark, f"{root}/v-{uuid.uuid4().hex[:12]}", calendar_start, calendar_end,
+                   dt.datetime.now().replace(microsecond=0))
     write_staged(staging, wh)
     write_dimensions(wh, ranges, lookups)
     taken = spark.read.parquet(wh.table_path("staged")).select(F.col("id").alias("source_id"))
@@ -191,17 +203,14 @@ def append_pending(wh: Warehouse, staging: DataFrame) -> DataFrame:
         existing = wh.table(table)
         assigned = dims.assign_new_ids(keys, existing.select(*key_cols, id_col), key_cols, id_col)
         fresh = assigned.where(F.col("is_new")).drop("is_new")
-        _write(extra(fresh), wh.table_path(table), mode="append")
+        _write(dims.align_to(extra(fresh), existing.schema, wh.stamp()), wh.table_path(table),
+               mode="append")
 
-    book_cols = wh.table("dim_book").columns
     firsts = dims.first_category_per_title(lines)
 
     def book_rows(d):
-        rows = d.join(firsts, "title").select(
+        return d.join(firsts, "title").select(
             "book_id", "title", dims.strip_unicode_space("title").alias("title_clean"), "category")
-        return rows.select(*[F.col(c) if c in rows.columns else
-                             F.lit(None).cast(dims.BOOK_LOOKUP_COLUMNS.get(c, "string")).alias(c)
-                             for c in book_cols])
 
     totals = dims.finish_customer_totals(dims.customer_totals(lines))
 
