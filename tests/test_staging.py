@@ -42,3 +42,12 @@ def test_quarantine_and_accepted_split_all_ids(spark, sf001):
     accepted = staged.where(F.size("reasons") == 0).select("id")
     assert rejected.join(accepted, "id").count() == 0
     assert rejected.count() + accepted.count() == staged.count()
+
+
+def test_duplicates_keep_null_positions_apart(spark):
+    from shelfmart.operators.staging import duplicate_lines
+    rows = [(1, "a", None), (2, "a", None), (3, None, "a"), (4, None, "a"), (5, None, "a"),
+            (6, "b", "c")]
+    df = spark.createDataFrame(rows, "id long, x string, y string")
+    got = sorted(tuple(r) for r in duplicate_lines(df, ["x", "y"]).collect())
+    assert got == [(2, 1, 2), (4, 3, 3), (5, 3, 3)]
