@@ -9,6 +9,7 @@ from storage.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -241,17 +242,26 @@ def regression_run(spark: SparkSession, data_dir: str) -> str:
         rows = prepare_enriched_features(spark, data_dir).withColumn("_test", holdout_flag())
         frame = materialize(models.regression_frame(rows), "regression-input")
         train, test = frame.where(~F.col("_test")), frame.where(F.col("_test"))
-        scores = []
-        for name, est in models.regression_estimators().items():
+
+        def fit_and_score(item):
+            name, est = item
             model = est.fit(train)
             model.write().overwrite().save(f"{run}/model/{name}")
+            out = []
             for part, df in (("train", train), ("test", test)):
                 preds = models.predict(model, df).select(
                     "source_id", F.col("profit"), F.col("prediction"))
                 preds.write.mode("overwrite").parquet(f"{run}/predictions/{name}/{part}")
                 m = mx.regression_metrics(spark.read.parquet(f"{run}/predictions/{name}/{part}"),
                                           "profit", "prediction").first()
-                scores.append((name, part, m["r2"], m["mae"], m["rmse"]))
+                out.append((name, part, m["r2"], m["mae"], m["rmse"]))
+            return out
+
+        # The three fits are independent Spark jobs; run them side by side.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            scores = [row for rows in pool.map(fit_and_score,
+                                               models.regression_estimators().items())
+                      for row in rows]
         spark.createDataFrame(scores, "model string, part string, r2 double, mae double, "
                                       "rmse double").write.mode("overwrite").parquet(f"{run}/scores")
         return run
@@ -298,15 +308,19 @@ def cross_validate_r2(spark: SparkSession, data_dir: str, k: int = 5, seed: int
     numbered = sequence_numbers(rows, ["_h", "source_id"], "_n", start=0)
     frame = materialize(models.regression_frame(numbered.withColumn("fold", F.pmod("_n", F.lit(k)))),
                         "folds")
+    def fold_r2(task):
+        est, fold = task
+        model = est.fit(frame.where(F.col("fold") != fold))
+        scored = models.predict(model, frame.where(F.col("fold") == fold))
+        return mx.regression_metrics(scored, "profit", "prediction").first()["r2"]
+
     out = []
-    for name, est in models.regression_estimators(seed).items():
-        r2s = []
-        for fold in range(k):
-            model = est.fit(frame.where(F.col("fold") != fold))
-            scored = models.predict(model, frame.where(F.col("fold") == fold))
-            r2s.append(mx.regression_metrics(scored, "profit", "prediction").first()["r2"])
-        mean = sum(r2s) / k
-        std = math.sqrt(sum((r - mean) ** 2 for r in r2s) / k)
-        out.append((name, k, mean, std))
+    # Folds are independent fits, run side by side as MLlib's cross-validator does.
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        for name, est in models.regression_estimators(seed).items():
+            r2s = list(pool.map(fold_r2, [(est, fold) for fold in range(k)]))
+            mean = sum(r2s) / k
+            std = math.sqrt(sum((r - mean) ** 2 for r in r2s) / k)
+            out.append((name, k, mean, std))
     return spark.createDataFrame(out, "model string, folds int, cv_r2_mean double, "
                                       "cv_r2_std double")
