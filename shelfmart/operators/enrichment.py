@@ -142,7 +142,7 @@ def fetch_titles(keys: DataFrame, transport, store_dir: str, max_attempts: int =
                                   "lookup_key", "attempt")
         path = f"{store_dir}/round-{attempt}"
         asked.select("lookup_key", "attempt", "status", "http_status", "body") \
-            .write.mode("overwrite").parquet(path)
+            .write.parquet(path)
         stored = spark.read.parquet(path)
         rounds.append(stored)
         pending = stored.where(F.col("status") != "ok").select("lookup_key")
@@ -207,7 +207,7 @@ def fetch_cascade(misses: DataFrame, transport, store_dir: str) -> DataFrame:
         .select("lookup_key", F.concat(F.lit("isbn:"), F.col("isbn")).alias("query"))
     path1 = f"{store_dir}/step-1"
     transport.request(by_isbn, "query").select("lookup_key", "query", "status", "body") \
-        .write.mode("overwrite").parquet(path1)
+        .write.parquet(path1)
     step1 = spark.read.parquet(path1).withColumn(
         "_hit", (F.col("status") == "ok") & items_found(F.col("body")))
     done = step1.where("_hit").select("lookup_key")
@@ -218,7 +218,7 @@ def fetch_cascade(misses: DataFrame, transport, store_dir: str) -> DataFrame:
         .select("lookup_key", title_query.alias("query"))
     path2 = f"{store_dir}/step-2"
     transport.request(by_title, "query").select("lookup_key", "query", "status", "body") \
-        .write.mode("overwrite").parquet(path2)
+        .write.parquet(path2)
     step2 = spark.read.parquet(path2).withColumn(
         "_hit", (F.col("status") == "ok") & items_found(F.col("body")))
     s1 = step1.select("lookup_key", F.col("status").alias("s1"), F.col("_hit").alias("h1"),

@@ -71,9 +71,9 @@ def title_lookup_run(spark: SparkSession, data_dir: str) -> str:
         keys = enr.lookup_keys(_stage(spark, data_dir))
         transport = RecordedTitleSearch(tables.title_replies(spark, data_dir))
         fetched = enr.fetch_titles(keys, transport, f"{run}/replies")
-        fetched.write.mode("overwrite").parquet(f"{run}/fetched")
+        fetched.write.parquet(f"{run}/fetched")
         results = enr.title_results(spark.read.parquet(f"{run}/fetched"))
-        results.write.mode("overwrite").parquet(f"{run}/results")
+        results.write.parquet(f"{run}/results")
         return run
 
     return common.remember(spark, data_dir, "title-lookup", build)
@@ -108,7 +108,7 @@ def open_library_run(spark: SparkSession, data_dir: str) -> str:
         run = new_run_dir(spark, "title-enriched")
         enriched = enr.attach_title_results(_stage(spark, data_dir),
                                             title_lookup_results(spark, data_dir))
-        enriched.write.mode("overwrite").parquet(f"{run}/parquet")
+        enriched.write.parquet(f"{run}/parquet")
         write_csv(spark.read.parquet(f"{run}/parquet"), f"{run}/csv")
         return run
 
@@ -150,11 +150,11 @@ def volume_lookup_run(spark: SparkSession, data_dir: str, batch_keys: int = 50_0
     def build():
         run = new_run_dir(spark, "volume-lookup")
         cache_path = f"{run}/cache"
-        tables.volume_cache(spark, data_dir).write.mode("overwrite").parquet(cache_path)
+        tables.volume_cache(spark, data_dir).write.parquet(cache_path)
         keys = enr.lookup_keys(_stage(spark, data_dir))
         misses = enr.cache_misses(keys, spark.read.parquet(cache_path),
                                   title_lookup_results(spark, data_dir))
-        misses.write.mode("overwrite").parquet(f"{run}/misses")
+        misses.write.parquet(f"{run}/misses")
         misses = spark.read.parquet(f"{run}/misses")
         batches = max(1, math.ceil(misses.count() / batch_keys))
         transport = RecordedVolumeSearch(tables.volume_replies(spark, data_dir))
@@ -163,7 +163,7 @@ def volume_lookup_run(spark: SparkSession, data_dir: str, batch_keys: int = 50_0
             part = part.join(spark.read.parquet(cache_path).select(
                 F.col("cache_key").alias("lookup_key")), "lookup_key", "left_anti")
             cascade = enr.fetch_cascade(part, transport, f"{run}/replies/batch={b}")
-            cascade.write.mode("overwrite").parquet(f"{run}/cascade/batch={b}")
+            cascade.write.parquet(f"{run}/cascade/batch={b}")
             stored = spark.read.parquet(f"{run}/cascade/batch={b}")
             enr.new_cache_entries(stored).write.mode("append").parquet(cache_path)
         return run
@@ -188,7 +188,7 @@ def google_books_run(spark: SparkSession, data_dir: str) -> str:
         run = new_run_dir(spark, "volume-enriched")
         cache = spark.read.parquet(f"{volume_lookup_run(spark, data_dir)}/cache")
         enriched = enr.attach_volume_results(_stage(spark, data_dir), cache)
-        enriched.write.mode("overwrite").parquet(f"{run}/parquet")
+        enriched.write.parquet(f"{run}/parquet")
         write_csv(spark.read.parquet(f"{run}/parquet"), f"{run}/csv")
         return run
 

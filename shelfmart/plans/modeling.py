@@ -63,7 +63,7 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_summary(summary: DataFrame, path: str) -> DataFrame:
     """Write the one-row run summary as JSON (overwriting) and read it back."""
-    summary.coalesce(1).write.mode("overwrite").json(path)
+    summary.coalesce(1).write.json(path)
     return summary.sparkSession.read.schema(SUMMARY_SCHEMA).json(path)
 
 
@@ -89,27 +89,27 @@ def classifier_run(spark: SparkSession, data_dir: str, **model_overrides) -> str
         print("label shares:", [tuple(r) for r in fx.label_distribution(labelled).collect()])
         vocab = fx.fit_vocabularies(labelled, TEXT_COLUMNS)
         for c, v in vocab.items():
-            v.write.mode("overwrite").parquet(f"{run}/vocab/{c}")
+            v.write.parquet(f"{run}/vocab/{c}")
         vocab = {c: spark.read.parquet(f"{run}/vocab/{c}") for c in TEXT_COLUMNS}
         feats = fx.profit_features(fx.apply_vocabularies(labelled, vocab))
         split = fx.stratified_split(feats)
-        split.write.mode("overwrite").parquet(f"{run}/features")
+        split.write.parquet(f"{run}/features")
         split = spark.read.parquet(f"{run}/features")
         stats = fx.fit_scaler(split.where(F.col("split") == "train"), len(fx.FEATURES))
         spark.createDataFrame(
             [(i, name, float(m), float(s)) for i, (name, (m, s)) in
              enumerate(zip(fx.FEATURES, stats))],
             "position int, feature string, mean double, deviation double") \
-            .write.mode("overwrite").parquet(f"{run}/scaler")
+            .write.parquet(f"{run}/scaler")
         scaled = fx.apply_scaler(split, stats)
-        scaled.write.mode("overwrite").parquet(f"{run}/scaled")
+        scaled.write.parquet(f"{run}/scaled")
         scaled = spark.read.parquet(f"{run}/scaled")
         model = models.train_classifier(scaled.where(F.col("split") == "train"),
                                         **model_overrides)
-        model.write().overwrite().save(f"{run}/model")
+        model.write().save(f"{run}/model")
         preds = models.score_classifier(model, scaled.where(F.col("split") == "test"))
         preds.select("source_id", "is_high_profit", "prediction", "probability") \
-            .write.mode("overwrite").parquet(f"{run}/test_predictions")
+            .write.parquet(f"{run}/test_predictions")
         preds = spark.read.parquet(f"{run}/test_predictions")
         summary = summary_row(spark, threshold, mx.binary_metrics(preds),
                               mx.roc_auc(preds, "probability", "is_high_profit"))
@@ -179,7 +179,7 @@ def batch_score_profit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("ship_state").alias("state"), F.month("purchase_date").alias("month"),
         F.quarter("purchase_date").alias("quarter"), "quantity")
     out = f"{run}/batch_scores"
-    score_lines(lines, vocab, stats, model).write.mode("overwrite").parquet(out)
+    score_lines(lines, vocab, stats, model).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -207,19 +207,19 @@ def enriched_features_run(spark: SparkSession, data_dir: str, as_of_year: int =
                         F.when(F.col("google_rating") > 0, F.col("google_rating")).alias("_rating"),
                         F.when(F.col("google_page_count") > 0,
                                F.col("google_page_count").cast("double")).alias("_pages")))
-        rows.write.mode("overwrite").parquet(f"{run}/base")
+        rows.write.parquet(f"{run}/base")
         rows = spark.read.parquet(f"{run}/base")
         rating_fill = exact_median(rows, "_rating")
         pages_fill = exact_median(rows, "_pages")
         vocab = fx.fit_vocabularies(rows, ["category"])
-        vocab["category"].write.mode("overwrite").parquet(f"{run}/vocab/category")
+        vocab["category"].write.parquet(f"{run}/vocab/category")
         vocab = {"category": spark.read.parquet(f"{run}/vocab/category")}
         out = fx.apply_vocabularies(rows, vocab).select(
             "source_id", "book_age", "has_api_data",
             F.coalesce("_rating", F.lit(rating_fill).cast("double")).alias("rating_clean"),
             F.coalesce("_pages", F.lit(pages_fill).cast("double")).alias("pages_clean"),
             "category_encoded", "item_price", "quantity", "profit").dropna()
-        out.write.mode("overwrite").parquet(f"{run}/features")
+        out.write.parquet(f"{run}/features")
         return run
 
     return common.remember(spark, data_dir, "enriched-features", build)
@@ -246,12 +246,12 @@ def regression_run(spark: SparkSession, data_dir: str) -> str:
         def fit_and_score(item):
             name, est = item
             model = est.fit(train)
-            model.write().overwrite().save(f"{run}/model/{name}")
+            model.write().save(f"{run}/model/{name}")
             out = []
             for part, df in (("train", train), ("test", test)):
                 preds = models.predict(model, df).select(
                     "source_id", F.col("profit"), F.col("prediction"))
-                preds.write.mode("overwrite").parquet(f"{run}/predictions/{name}/{part}")
+                preds.write.parquet(f"{run}/predictions/{name}/{part}")
                 m = mx.regression_metrics(spark.read.parquet(f"{run}/predictions/{name}/{part}"),
                                           "profit", "prediction").first()
                 out.append((name, part, m["r2"], m["mae"], m["rmse"]))
@@ -263,7 +263,7 @@ def regression_run(spark: SparkSession, data_dir: str) -> str:
                                                models.regression_estimators().items())
                       for row in rows]
         spark.createDataFrame(scores, "model string, part string, r2 double, mae double, "
-                                      "rmse double").write.mode("overwrite").parquet(f"{run}/scores")
+                                      "rmse double").write.parquet(f"{run}/scores")
         return run
 
     return common.remember(spark, data_dir, "regressors", build)

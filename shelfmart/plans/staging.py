@@ -237,7 +237,7 @@ def merge_lifetime_step(spark: SparkSession, totals_path: str, ledger_path: str,
     merged_ids = spark.read.parquet(ledger_path).select(F.col("source_id").alias("id"))
     new_lines = materialize(lines.join(merged_ids, "id", "left_anti"), "merge-lines")
     current = spark.read.parquet(totals_path)
-    dims.merge_customer_totals(current, new_lines).write.mode("overwrite").parquet(out_path)
+    dims.merge_customer_totals(current, new_lines).write.parquet(out_path)
     new_lines.select(F.col("id").alias("source_id")).write.mode("append").parquet(ledger_path)
     return out_path
 

@@ -9,9 +9,10 @@ Layout of one warehouse version ``<root>/v-<id>/``::
     load_log                     staging ids already taken by a load
     load_checks                  the verification row of the load
 
-A full refresh writes a new version folder and only then points
-``<root>/_current`` at it, so a stopped run leaves the previous warehouse
-intact.  Dimensions are written before the fact.
+A full refresh writes a new version folder and only then records it in the
+append-only log ``<root>/_published``, so a stopped run leaves the previous
+warehouse intact and no earlier files are ever removed.  Dimensions are
+written before the fact.
 """
 
 from __future__ import annotations
@@ -66,7 +67,8 @@ def _is_accepted():
     return F.col("accepted").cast("string") == F.lit("true")
 
 
-def _write(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None):
+def _write(df: DataFrame, path: str, mode: str = "errorifexists",
+           partition_by: str | None = None):
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(partition_by)
@@ -121,7 +123,7 @@ def write_enriched_books(wh: Warehouse, lookups: DataFrame, path: str) -> DataFr
     return wh.spark.read.parquet(path)
 
 
-def write_fact(wh: Warehouse, lines: DataFrame, mode: str = "overwrite") -> None:
+def write_fact(wh: Warehouse, lines: DataFrame, mode: str = "errorifexists") -> None:
     """Resolve keys of ``lines`` against the written dimensions and write the
     fact partitioned by purchase year."""
     fact = fact_sales(lines, wh.table("dim_book"), wh.table("dim_customer"),
@@ -165,14 +167,22 @@ def full_refresh(spark: SparkSession, staging: DataFrame, ranges: DataFrame, roo
     run_together([lambda: write_fact(wh, wh.accepted()),
                   lambda: _write(taken, wh.table_path("load_log"))])
     check_load(wh)
-    spark.createDataFrame([(wh.path,)], "path string").write.mode("overwrite") \
-        .json(f"{root}/_current")
+    publish(spark, root, wh.path)
     return wh
 
 
+def publish(spark: SparkSession, root: str, path: str) -> None:
+    """Record ``path`` as the current version in the append-only log
+    ``<root>/_published``; earlier entries stay."""
+    stamp = dt.datetime.now().strftime("%Y%m%d%H%M%S%f")
+    spark.createDataFrame([(stamp, path)], "published string, path string").coalesce(1) \
+        .write.mode("append").json(f"{root}/_published")
+
+
 def current(spark: SparkSession, root: str) -> Warehouse:
-    """The published warehouse version below ``root``."""
-    path = spark.read.json(f"{root}/_current").first()["path"]
+    """The most recently published warehouse version below ``root``."""
+    log = spark.read.schema("published string, path string").json(f"{root}/_published")
+    path = log.orderBy(F.desc("published")).first()["path"]
     return Warehouse(spark, path)
 
 

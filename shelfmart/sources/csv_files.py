@@ -29,14 +29,16 @@ _READ_NULL = "\u0000"
 
 
 def write_csv(df: DataFrame, path: str, skip_empty: bool = False) -> bool:
-    """Overwrite ``path`` with ``df`` as header CSV files.
+    """Write ``df`` as header CSV files into the new folder ``path``.
 
+    Jobs give every run its own folder, so a rerun replaces what readers see
+    without deleting an earlier run's files; an existing folder is an error.
     With ``skip_empty`` an empty frame writes nothing; the return value says
     whether files were written.  The emptiness test reads at most one row.
     """
     if skip_empty and df.isEmpty():
         return False
-    df.write.mode("overwrite").options(**_COMMON).csv(path)
+    df.write.options(**_COMMON).csv(path)
     return True
 
 

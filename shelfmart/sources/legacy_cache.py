@@ -45,5 +45,5 @@ def read_legacy_cache(spark: SparkSession, path: str) -> DataFrame:
 
 def import_legacy_cache(spark: SparkSession, path: str, table_path: str) -> DataFrame:
     """Write the legacy document as the keyed cache table and read it back."""
-    read_legacy_cache(spark, path).write.mode("overwrite").parquet(table_path)
+    read_legacy_cache(spark, path).write.parquet(table_path)
     return spark.read.schema(CACHE_TABLE).parquet(table_path)

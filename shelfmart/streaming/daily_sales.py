@@ -5,13 +5,16 @@ updates per-day totals in Spark's state store.  No watermark is set on
 purpose: lines may reach staging hundreds of days after the purchase and
 none may be dropped.  The state holds one row per purchase day, so it grows
 with the calendar, not with the lines.  Each batch writes the full table of
-totals to a folder named by its batch id; a replayed batch overwrites its
-own folder, and the checkpoint lets a restarted query continue from the
-last completed batch.
+totals to a new folder named by its batch id and a unique attempt name, so
+nothing is ever overwritten; a replayed batch writes the same rows again
+under another attempt, and readers take one attempt of the last batch.  The
+checkpoint lets a restarted query continue from the last completed batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +41,8 @@ def start_daily_sales(spark: SparkSession, source_dir: str, checkpoint_dir: str,
               .parquet(source_dir))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+        attempt = "a" + uuid.uuid4().hex
+        batch.write.parquet(f"{output_dir}/batch={batch_id}/attempt={attempt}")
 
     writer = (daily_totals(stream).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_dir)
@@ -50,8 +54,9 @@ def start_daily_sales(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 def latest_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """The totals written by the last completed batch."""
     batches = spark.read.parquet(output_dir)
-    last = batches.agg(F.max("batch")).first()[0]
-    return batches.where(F.col("batch") == last).drop("batch")
+    last = batches.agg(F.max_by("attempt", "batch"), F.max("batch")).first()
+    return (batches.where((F.col("batch") == last[1]) & (F.col("attempt") == last[0]))
+                   .drop("batch", "attempt"))
 
 
 def run_daily_sales(spark: SparkSession, source_dir: str, work_dir: str,
