@@ -129,7 +129,8 @@ def fetch_titles(keys: DataFrame, transport, store_dir: str, max_attempts: int =
     """Look up each key with up to ``max_attempts`` attempts.
 
     An ``ok`` reply ends a key's lookup; ``timeout`` and ``error`` lead to the
-    next attempt.  Every round of replies is written to ``store_dir`` before
+    next attempt (the transport sees the previous status, so a live one can
+    wait after a timeout).  Every round of replies is written to ``store_dir`` before
     it is read, so later stages (and retried tasks) reuse the stored replies
     instead of asking again.  Returns one row per key: ``attempts``,
     ``outcome`` (``hit``, ``miss`` or ``failed``) and the final ``ok`` body.
@@ -139,13 +140,14 @@ def fetch_titles(keys: DataFrame, transport, store_dir: str, max_attempts: int =
     rounds = []
     for attempt in range(1, max_attempts + 1):
         asked = transport.request(pending.withColumn("attempt", F.lit(attempt)),
-                                  "lookup_key", "attempt")
+                                  "lookup_key", "attempt").drop("previous_status")
         path = f"{store_dir}/round-{attempt}"
         asked.select("lookup_key", "attempt", "status", "http_status", "body") \
             .write.parquet(path)
         stored = spark.read.parquet(path)
         rounds.append(stored)
-        pending = stored.where(F.col("status") != "ok").select("lookup_key")
+        pending = stored.where(F.col("status") != "ok") \
+            .select("lookup_key", F.col("status").alias("previous_status"))
         if pending.isEmpty():
             break
     replies = rounds[0]
@@ -174,11 +176,18 @@ def attach_title_results(lines: DataFrame, results: DataFrame,
     """Every line with the lookup columns of its stripped title; lines whose
     key is a placeholder or was not looked up get no-hit values.  The row
     count never changes: ``results`` has one row per key."""
+    if title_col not in lines.columns:
+        return lines
+    # Lookup columns already on the input keep their names; new ones that
+    # clash get the suffix ``_api_dup``.
+    names = {c: (f"{c}_api_dup" if c in lines.columns else c) for c in TITLE_NO_HIT}
     keyed = lines.withColumn("_key", title_key(title_col))
-    r = results.withColumnRenamed("lookup_key", "_key")
-    joined = keyed.join(r, "_key", "left").withColumn("_matched", F.col("api_found").isNotNull())
+    r = results.select(F.col("lookup_key").alias("_key"),
+                       *[F.col(c).alias(n) for c, n in names.items()])
+    found = names["api_found"]
+    joined = keyed.join(r, "_key", "left").withColumn("_matched", F.col(found).isNotNull())
     defaults = title_no_hit_columns()
-    return joined.withColumns({c: F.when(F.col("_matched"), F.col(c)).otherwise(d)
+    return joined.withColumns({names[c]: F.when(F.col("_matched"), F.col(names[c])).otherwise(d)
                                for c, d in defaults.items()}).drop("_key", "_matched")
 
 

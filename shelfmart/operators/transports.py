@@ -59,18 +59,22 @@ class LiveTransport:
     """Calls ``fetch(query) -> (status, http_status, body)`` from Python
     workers.  ``tasks`` caps the parallel callers and each task waits
     ``1 / requests_per_second`` between its requests, so the service sees at
-    most ``tasks * requests_per_second`` requests per second.  Speculative
+    most ``tasks * requests_per_second`` requests per second; a retry after a
+    timeout first waits ``pause_after_timeout`` seconds.  Speculative
     execution should stay off so no request is sent twice by a task copy.
     """
 
     def __init__(self, fetch: Callable[[str], tuple[str, int | None, str | None]],
-                 tasks: int = 4, requests_per_second: float = 2.0):
+                 tasks: int = 4, requests_per_second: float = 2.0,
+                 pause_after_timeout: float = 2.0):
         self.fetch = fetch
         self.tasks = tasks
         self.pause = 1.0 / requests_per_second if requests_per_second > 0 else 0.0
+        self.timeout_pause = pause_after_timeout
 
     def request(self, queries: DataFrame, query_col: str, attempt_col: str | None = None) -> DataFrame:
-        fetch, pause = self.fetch, self.pause
+        fetch, pause, timeout_pause = self.fetch, self.pause, self.timeout_pause
+        has_previous = "previous_status" in queries.columns
         out_schema = T.StructType(queries.schema.fields + [
             T.StructField("status", T.StringType()), T.StructField("http_status", T.IntegerType()),
             T.StructField("body", T.StringType())])
@@ -78,7 +82,10 @@ class LiveTransport:
         def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:
                 answers = []
-                for q in pdf[query_col]:
+                previous = pdf["previous_status"] if has_previous else [None] * len(pdf)
+                for q, prev in zip(pdf[query_col], previous):
+                    if prev == "timeout" and timeout_pause:
+                        time.sleep(timeout_pause)
                     answers.append(fetch(q))
                     if pause:
                         time.sleep(pause)

@@ -62,3 +62,13 @@ def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
             .option("nullValue", _READ_NULL)
             .option("enforceSchema", "false")
             .csv(path))
+
+
+def first_existing(spark: SparkSession, paths: list[str]) -> str | None:
+    """The first of ``paths`` that exists, or None (for inputs that may sit
+    in one of several known places)."""
+    from shelfmart.sources.legacy_cache import path_exists
+    for p in paths:
+        if path_exists(spark, p):
+            return p
+    return None

@@ -81,3 +81,16 @@ def test_retries_until_hit(spark):
     assert {(r["attempts"], r["outcome"]) for r in fetched.collect()} == {(3, "hit")}
     assert _requests(spark, store) == 6
     assert fetched.where(F.col("body").isNull()).count() == 0
+
+
+def test_enrichment_keeps_existing_columns_and_inputs_without_titles(spark):
+    lines = spark.createDataFrame([(1, "hit one", "mine")], "id long, title string, api_title string")
+    store = new_run_dir(spark, "t-dup")
+    keys = enr.lookup_keys(lines)
+    results = enr.title_results(enr.fetch_titles(
+        keys, LiveTransport(fake_service, tasks=1, requests_per_second=0), store))
+    row = enr.attach_title_results(lines, results).first()
+    assert row["api_title"] == "mine" and row["api_title_api_dup"] == "T"
+    assert row["api_found"] is True
+    untitled = spark.createDataFrame([(1, "x")], "id long, other string")
+    assert enr.attach_title_results(untitled, results).columns == ["id", "other"]
