@@ -324,3 +324,44 @@ def cross_validate_r2(spark: SparkSession, data_dir: str, k: int = 5, seed: int
             out.append((name, k, mean, std))
     return spark.createDataFrame(out, "model string, folds int, cv_r2_mean double, "
                                       "cv_r2_std double")
+
+
+# Expected rows in SQL (DuckDB) of the model-input queries, over the loaded star schema.
+def _model_sql(select: str) -> str:
+    from shelfmart.plans.reports import WAREHOUSE_SQL
+    return "WITH " + WAREHOUSE_SQL + """,
+t AS (
+  SELECT f.source_id, f.profit, f.quantity, f.total_amount, k.category_name AS category,
+         l.city, l.state, CAST(month(f.purchase_date) AS INT) AS month,
+         CAST(quarter(f.purchase_date) AS INT) AS quarter
+  FROM fact f JOIN categories k USING (category_id) JOIN locations l USING (location_id)),
+m AS (SELECT median(CAST(profit AS DOUBLE)) AS threshold FROM t),
+lab AS (SELECT t.*, m.threshold,
+               CASE WHEN CAST(t.profit AS DOUBLE) >= m.threshold THEN 1 ELSE 0 END AS is_high_profit
+        FROM t, m),
+enc AS (SELECT lab.*,
+               CAST(dense_rank() OVER (ORDER BY category) - 1 AS INT) AS category_encoded,
+               CAST(dense_rank() OVER (ORDER BY city) - 1 AS INT) AS city_encoded,
+               CAST(dense_rank() OVER (ORDER BY state) - 1 AS INT) AS state_encoded
+        FROM lab)
+""" + select
+
+
+MEDIAN_PROFIT_LABEL_SQL = _model_sql(
+    "SELECT source_id, profit, threshold, is_high_profit FROM lab")
+
+LABEL_DISTRIBUTION_SQL = _model_sql("""
+SELECT is_high_profit, count(*) AS rows, count(*) / (SELECT count(*) FROM lab) AS share
+FROM lab GROUP BY is_high_profit""")
+
+LABEL_ENCODE_SQL = _model_sql(
+    "SELECT source_id, category_encoded, city_encoded, state_encoded FROM enc")
+
+PROFIT_FEATURES_SQL = _model_sql("""
+SELECT source_id, ln(1 + quantity) AS quantity_log,
+       CASE WHEN quantity >= 3 THEN 1 ELSE 0 END AS is_bulk_order,
+       sin(2 * pi() * month / 12) AS month_sin, cos(2 * pi() * month / 12) AS month_cos,
+       [category_encoded, city_encoded, state_encoded, quarter, sin(2 * pi() * month / 12),
+        cos(2 * pi() * month / 12), quantity, ln(1 + quantity),
+        CASE WHEN quantity >= 3 THEN 1 ELSE 0 END]::DOUBLE[] AS features
+FROM enc""")

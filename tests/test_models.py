@@ -165,3 +165,26 @@ def test_regressors_beat_mean(spark, sf001):
     assert sum(r["is_best"] for r in cmp.values()) == 1
     for r in cmp.values():
         assert math.isclose(r["gap"], r["train_r2"] - r["test_r2"])
+
+
+@pytest.mark.parametrize("name", ["median_profit_label", "label_distribution", "label_encode",
+                                  "profit_features"])
+def test_model_inputs_match_sql(spark, sf001, name):
+    from tests.oracle import assert_same_rows
+    sql = getattr(modeling, f"{name.upper()}_SQL")
+    assert_same_rows(getattr(modeling, name)(spark, sf001), sf001, sql)
+
+
+def test_approx_median_rank_bound(spark, sf001):
+    rows = modeling.training_rows(spark, sf001).select("category", F.col("profit").cast("double"))
+    values = {}
+    for r in rows.collect():
+        values.setdefault(r[0], []).append(r[1])
+    values[None] = [v for vs in list(values.values()) for v in vs]
+    for r in modeling.approx_median_profit(spark, sf001).collect():
+        vs = sorted(values[r["category"]])
+        n = len(vs)
+        assert r["rows"] == n and r["approx_median"] in vs
+        below = sum(1 for v in vs if v < r["approx_median"])
+        upto = sum(1 for v in vs if v <= r["approx_median"])
+        assert below <= n / 2 + 0.001 * n + 1 and upto >= n / 2 - 0.001 * n - 1
