@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.operators import enrichment as enr
-from shelfmart.operators.dimensions import BOOK_LOOKUP_COLUMNS
 from shelfmart.operators.transports import RecordedTitleSearch, RecordedVolumeSearch
 from shelfmart.plans import common
 from shelfmart.session import new_run_dir
@@ -203,7 +202,3 @@ def google_books_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     run = google_books_run(spark, data_dir)
     return enr.enrichment_coverage(spark.read.parquet(f"{run}/parquet"))
-
-
-def book_lookup_columns() -> list[str]:
-    return list(BOOK_LOOKUP_COLUMNS)

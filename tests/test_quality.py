@@ -6,7 +6,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from shelfmart.operators import quality as q
 from shelfmart.plans import quality as jobs
