@@ -327,3 +327,16 @@ def enrichment_coverage(enriched: DataFrame) -> DataFrame:
                       percent(F.col("rated_rows"), total, 1).alias("rated_percent"),
                       "paged_rows", percent(F.col("paged_rows"), total, 1).alias("paged_percent"),
                       "described_rows")
+
+
+def enrich_titles(lines: DataFrame, transport, store_dir: str, title_col: str = "title",
+                  sample_size: int | None = None, seed: int = 42,
+                  max_attempts: int = 3) -> DataFrame:
+    """The whole title lookup in one call: distinct keys (optionally a
+    seeded sample of ``sample_size`` keys for a trial run), fetched once each,
+    results joined back to every line with no-hit values for the rest."""
+    if title_col not in lines.columns:
+        return lines
+    keys = sample_keys(lookup_keys(lines, title_col), sample_size, seed)
+    fetched = fetch_titles(keys, transport, store_dir, max_attempts)
+    return attach_title_results(lines, title_results(fetched), title_col)

@@ -94,3 +94,13 @@ def test_enrichment_keeps_existing_columns_and_inputs_without_titles(spark):
     assert row["api_found"] is True
     untitled = spark.createDataFrame([(1, "x")], "id long, other string")
     assert enr.attach_title_results(untitled, results).columns == ["id", "other"]
+
+
+def test_trial_run_on_a_sample(spark):
+    titles = [f"hit {i}" for i in range(20)] + ["hit 0", None]
+    lines = spark.createDataFrame([(i, t) for i, t in enumerate(titles)], "id long, title string")
+    out = enr.enrich_titles(lines, LiveTransport(fake_service, tasks=2, requests_per_second=0),
+                            new_run_dir(spark, "t-trial"), sample_size=5)
+    assert out.count() == len(titles)
+    found = {r["title"] for r in out.where("api_found").collect()}
+    assert len(found) == 5
