@@ -74,3 +74,20 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
         (tables.profit_ranges(spark, data_dir), "profit_ranges", "profit_range_id"),
         (tables.profit_ranges(spark, data_dir), "profit_ranges", "range_name"),
     ])
+
+# Expected rows in SQL (DuckDB): null profile per staging column, percent rounded half up
+# in integer arithmetic.
+PROFILE_NULLS_SQL = """
+WITH c AS (""" + NULL_COUNTS_SQL + """),
+n AS (SELECT count(*) AS rows FROM staging_oltp),
+cols(position, column_name, data_type) AS (VALUES
+  (1, 'id', 'bigint'), (2, 'purchase_date', 'string'), (3, 'customer_id', 'string'),
+  (4, 'title', 'string'), (5, 'quantity', 'int'), (6, 'item_price', 'double'),
+  (7, 'total_amount', 'double'), (8, 'profit', 'double'), (9, 'category', 'string'),
+  (10, 'ship_city', 'string'), (11, 'ship_state', 'string'), (12, 'processed', 'boolean'),
+  (13, 'created_at', 'timestamp'))
+SELECT cols.position, cols.column_name, cols.data_type, n.rows - c.null_count AS non_null_count,
+       c.null_count,
+       CASE WHEN n.rows = 0 THEN 0.0
+            ELSE ((2 * c.null_count * 10000 + n.rows) // (2 * n.rows)) / 100.0 END AS null_percent
+FROM cols JOIN c USING (column_name), n"""

@@ -73,3 +73,13 @@ def test_missing_required_column_fails(spark):
 
 def test_staging_schema_is_declared(spark, sf0001):
     assert tables.staging(spark, sf0001).schema == schemas.STAGING
+
+
+def test_first_existing_path(spark, sf0001):
+    import os
+
+    from shelfmart.sources.csv_files import first_existing
+    real = os.path.join(sf0001, "staging_oltp.parquet")
+    missing = os.path.join(sf0001, "no_such_table.parquet")
+    assert first_existing(spark, [missing, real]) == real
+    assert first_existing(spark, [missing]) is None

@@ -19,7 +19,8 @@ def data_dir(request):
 
 @pytest.mark.parametrize("name,sql", [("null_counts", jobs.NULL_COUNTS_SQL),
                                       ("profile_distinct", jobs.PROFILE_DISTINCT_SQL),
-                                      ("check_unique", jobs.CHECK_UNIQUE_SQL)])
+                                      ("check_unique", jobs.CHECK_UNIQUE_SQL),
+                                      ("profile_nulls", jobs.PROFILE_NULLS_SQL)])
 def test_matches_sql(spark, data_dir, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, data_dir), data_dir, sql)
 
