@@ -202,3 +202,17 @@ def google_books_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     run = google_books_run(spark, data_dir)
     return enr.enrichment_coverage(spark.read.parquet(f"{run}/parquet"))
+
+# Expected rows in SQL (DuckDB): the lookup-run summary over all staging lines.
+ENRICHMENT_SUMMARY_SQL = r"""
+WITH fetched AS (""" + FETCH_TITLES_SQL + r"""),
+lines AS (
+  SELECT regexp_replace(title, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS k
+  FROM staging_oltp),
+c AS (SELECT count(*) AS total_rows, count_if(f.outcome = 'hit') AS found_rows
+      FROM lines LEFT JOIN fetched f ON f.lookup_key = lines.k)
+SELECT total_rows, 28 AS total_columns, found_rows,
+       CASE WHEN total_rows = 0 THEN 0.0
+            ELSE ((2 * found_rows * 10000 + total_rows) // (2 * total_rows)) / 100.0 END
+         AS found_percent
+FROM c"""

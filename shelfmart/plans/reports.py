@@ -250,3 +250,24 @@ FROM fact GROUP BY ALL ORDER BY 1, 2"""
 REJECTS_BY_RULE_SQL = "WITH " + STAGED_LINES_SQL + """
 SELECT rule, count(*) AS lines, count(*) / (SELECT count(*) FROM staging_oltp) AS share
 FROM (SELECT unnest(reasons) AS rule FROM staged) GROUP BY rule"""
+
+
+def _top_books_sql() -> str:
+    from shelfmart.plans.enrichment import FETCH_TITLES_SQL
+    return "WITH " + WAREHOUSE_SQL + r""",
+fetched AS (""" + FETCH_TITLES_SQL + r"""),
+bk AS (
+  SELECT b.book_id, b.title,
+         coalesce(CASE WHEN f.outcome = 'hit'
+                       THEN json_extract_string(f.body, '$.docs[0].author_name[0]') END,
+                  'Unknown Author') AS api_author
+  FROM books b LEFT JOIN fetched f
+    ON f.lookup_key = regexp_replace(b.title, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g'))
+SELECT bk.book_id, bk.title, bk.api_author, count(*) AS total_sales,
+       sum(f.total_amount) AS total_revenue, sum(f.profit) AS total_profit
+FROM fact f JOIN bk USING (book_id)
+GROUP BY ALL ORDER BY total_revenue DESC, book_id LIMIT 10"""
+
+
+# Expected rows in SQL (DuckDB): the ten best-selling books with their looked-up author.
+TOP_BOOKS_SQL = _top_books_sql()

@@ -138,3 +138,13 @@ def test_percent_rounds_half_up(spark):
     df = spark.createDataFrame([(368, 3480), (1, 8), (0, 0)], "a long, b long")
     got = [r[0] for r in df.select(percent(F.col("a"), F.col("b"), 2)).collect()]
     assert got == [10.57, 12.5, None]
+
+
+def test_summary_matches_sql(spark, data_dir):
+    assert_same_rows(jobs.enrichment_summary(spark, data_dir), data_dir, jobs.ENRICHMENT_SUMMARY_SQL)
+
+
+def test_top_books_match_sql(spark, data_dir):
+    from shelfmart.plans import reports
+    assert_same_rows(reports.top_books(spark, data_dir), data_dir, reports.TOP_BOOKS_SQL,
+                     ordered=True)
