@@ -271,3 +271,42 @@ GROUP BY ALL ORDER BY total_revenue DESC, book_id LIMIT 10"""
 
 # Expected rows in SQL (DuckDB): the ten best-selling books with their looked-up author.
 TOP_BOOKS_SQL = _top_books_sql()
+
+
+def _enriched_books_sql() -> str:
+    from shelfmart.plans.enrichment import FETCH_TITLES_SQL
+    return r""",
+fetched AS (""" + FETCH_TITLES_SQL + r"""),
+bkraw AS (
+  SELECT b.book_id, b.title, coalesce(f.outcome = 'hit', false) AS hit, f.body
+  FROM books b LEFT JOIN fetched f
+    ON f.lookup_key = regexp_replace(b.title, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g')),
+ebk AS (
+  SELECT book_id, title, hit AS api_found,
+         CASE WHEN hit THEN coalesce(json_extract_string(body, '$.docs[0].author_name[0]'), 'Unknown Author')
+              ELSE 'Unknown Author' END AS api_author,
+         coalesce(CASE WHEN hit AND json_type(body, '$.docs[0].first_publish_year') IN ('BIGINT', 'UBIGINT')
+                       THEN TRY_CAST(json_extract(body, '$.docs[0].first_publish_year') AS INT) END, 2020)
+           AS api_first_publish_year,
+         CASE WHEN hit THEN coalesce(json_extract_string(body, '$.docs[0].isbn[0]'), '0') ELSE '0' END AS api_isbn,
+         CASE WHEN hit THEN coalesce(json_extract_string(body, '$.docs[0].publisher[0]'), 'Unknown')
+              ELSE 'Unknown Publisher' END AS api_publisher,
+         coalesce(CASE WHEN hit AND json_type(body, '$.docs[0].number_of_pages_median') IN ('BIGINT', 'UBIGINT')
+                       THEN TRY_CAST(json_extract(body, '$.docs[0].number_of_pages_median') AS INT) END, 200)
+           AS api_number_of_pages
+  FROM bkraw)
+"""
+
+
+# Expected rows in SQL (DuckDB): the book dimension filled from the title lookups.
+ENRICHED_BOOK_DIMENSION_SQL = "WITH " + WAREHOUSE_SQL + _enriched_books_sql() + """
+SELECT book_id, title, api_found, api_author, api_first_publish_year, api_isbn, api_publisher,
+       api_number_of_pages FROM ebk"""
+
+# Expected rows in SQL (DuckDB): the modeling extract with book age and author.
+SALES_BOOK_EXTRACT_SQL = "WITH " + WAREHOUSE_SQL + _enriched_books_sql() + """
+SELECT f.source_id, f.purchase_date, c.customer_code, e.title, f.item_price, f.total_amount,
+       f.quantity, k.category_name AS category, CAST(2025 - e.api_first_publish_year AS INT) AS book_age,
+       e.api_author AS author
+FROM fact f JOIN ebk e USING (book_id) JOIN customers c USING (customer_id)
+JOIN categories k USING (category_id)"""

@@ -148,3 +148,11 @@ def test_top_books_match_sql(spark, data_dir):
     from shelfmart.plans import reports
     assert_same_rows(reports.top_books(spark, data_dir), data_dir, reports.TOP_BOOKS_SQL,
                      ordered=True)
+
+
+def test_enriched_books_and_extract_match_sql(spark, data_dir):
+    from shelfmart.plans import reports
+    assert_same_rows(jobs.enriched_book_dimension(spark, data_dir), data_dir,
+                     reports.ENRICHED_BOOK_DIMENSION_SQL)
+    assert_same_rows(reports.sales_book_extract(spark, data_dir), data_dir,
+                     reports.SALES_BOOK_EXTRACT_SQL)
