@@ -36,3 +36,15 @@ def extract_for_modeling(spark: SparkSession, data_dir: str) -> DataFrame:
     if not write_csv(extract, path, skip_empty=True):
         return spark.createDataFrame([], EXTRACT_SCHEMA)
     return read_csv(spark, path, EXTRACT_SCHEMA)
+
+# Expected rows in SQL (DuckDB): the CSV round trip returns the staging lines unchanged.
+EXPORT_CSV_ROUNDTRIP_SQL = "SELECT * FROM staging_oltp"
+
+
+def _extract_sql() -> str:
+    from shelfmart.plans.reports import SALES_BOOK_EXTRACT_SQL
+    return SALES_BOOK_EXTRACT_SQL
+
+
+# Expected rows in SQL (DuckDB): the modeling extract read back from its CSV files.
+EXTRACT_FOR_MODELING_SQL = _extract_sql()

@@ -83,3 +83,10 @@ def test_first_existing_path(spark, sf0001):
     missing = os.path.join(sf0001, "no_such_table.parquet")
     assert first_existing(spark, [missing, real]) == real
     assert first_existing(spark, [missing]) is None
+
+
+def test_exports_match_sql(spark, sf001, odd):
+    from tests.oracle import assert_same_rows
+    for d in (sf001, odd):
+        assert_same_rows(exports.export_csv_roundtrip(spark, d), d, exports.EXPORT_CSV_ROUNDTRIP_SQL)
+        assert_same_rows(exports.extract_for_modeling(spark, d), d, exports.EXTRACT_FOR_MODELING_SQL)
