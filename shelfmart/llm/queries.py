@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmart.llm.boilerplate import drop_site_boilerplate, host, html_lines
 from shelfmart.llm.exact_dedup import find_copies
 from shelfmart.llm.jaccard import jaccard_groups
+from shelfmart.llm.languages import language_mix, learn_profiles
+from shelfmart.llm.licences import scan_licences
 from shelfmart.llm.mixing import mix_sources
 from shelfmart.llm.packing import pack_documents
+from shelfmart.llm.search import search
 from shelfmart.llm.sharding import assign_shards
+from shelfmart.llm.warc import mark_revisits, normalise_archives, read_archives, write_archives
+from shelfmart.session import new_run_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SHARDS = 24
 
+# One in so many documents is kept out of training, and one in so many is a query.
+HELD_OUT = 5
+QUERY_EVERY = 20
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
@@ -61,3 +72,46 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with equal texts, and which one of them stays."""
     return find_copies(documents(spark, data_dir), "doc_id", "text")
+
+
+def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents most like every twentieth document, by BM25."""
+    docs = documents(spark, data_dir)
+    return search(docs, docs.where(F.col("doc_id") % QUERY_EVERY == 0), "doc_id", "text")
+
+
+def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's text lines, apart from those that its site repeats."""
+    rows = pages(spark, data_dir).select("page_id", host(F.col("url")).alias("host"), html_lines(F.col("html")).alias("lines"))
+    return drop_site_boilerplate(rows, "page_id", "host", "lines")
+
+
+def held_out(doc_id: str = "doc_id"):
+    return F.crc32(F.col(doc_id).cast("string")) % HELD_OUT == 0
+
+
+def document_language_profiles(docs: DataFrame):
+    """Language profiles from the labelled documents that aren't held out."""
+    return learn_profiles(docs.where(~held_out()), "text", "lang", "doc_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The languages of every document, learned from the labels of four in five."""
+    docs = documents(spark, data_dir)
+    found = language_mix(docs, "text", document_language_profiles(docs))
+    return docs.select("doc_id", held_out().alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document contains or names."""
+    return scan_licences(documents(spark, data_dir), "doc_id", "text")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives, made seekable and read back."""
+    received, seekable = new_run_dir(spark, "warc-received"), new_run_dir(spark, "warc")
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    archives = write_archives(mark_revisits(pages(spark, data_dir), "page_id", "url", "html"), received, now)
+    records = read_archives(normalise_archives(archives, received, seekable), seekable)
+    return records.select(F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          F.col("refers_to").cast("long").alias("refers_to"), F.col("uri").alias("url"))

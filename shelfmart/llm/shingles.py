@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -11,7 +12,7 @@ WORDS = 5
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 # Bytes hashed at once, rounded up to a whole text.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -22,12 +23,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@cache
-def _byte_values() -> tuple[np.ndarray, np.ndarray]:
-    """A number for each byte, with A-Z as a-z; and whether it is white space."""
-    codes = np.arange(256)
-    upper = (codes >= 65) & (codes <= 90)
-    return mix(np.where(upper, codes + 32, codes).astype(np.uint64)), (codes == 32) | ((codes >= 9) & (codes <= 13))
+_CODES = np.arange(256)
+_UPPER = (_CODES >= 65) & (_CODES <= 90)
+
+# A number for each byte, with A-Z as a-z.
+_BYTE_VALUES = mix(np.where(_UPPER, _CODES + 32, _CODES).astype(np.uint64))
+
+# Which bytes separate words: ASCII white space, or all ASCII but letters and digits.
+WHITE_SPACE = (_CODES == 32) | ((_CODES >= 9) & (_CODES <= 13))
+NOT_ALPHANUMERIC = ~(_UPPER | (_CODES >= 128) | ((_CODES >= 97) & (_CODES <= 122)) | ((_CODES >= 48) & (_CODES <= 57)))
 
 
 @cache
@@ -42,18 +46,38 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_hashes(data: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first byte of every word of ``data``."""
-    values, spaces = _byte_values()
-    inside = np.concatenate(([False], ~spaces[data], [False]))
+    inside = np.concatenate(([False], ~separators[data], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     size = 1 << max(10, int(len(data)).bit_length())
     up, down = _powers(size)
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(values[data] * up[:len(data)])))
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(_BYTE_VALUES[data] * up[:len(data)])))
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)), starts
 
 
+def text_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashed words of some texts at a time, with the bounds of each text's words.
+    Null has none."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
+        sizes = np.diff(offsets[first:last + 1])
+        # A space between texts keeps their words apart.
+        starts = offsets[first:last] - offsets[first] + np.arange(len(sizes))
+        apart = np.full(int(sizes.sum()) + len(sizes), 32, np.uint8)
+        keep = np.ones(len(apart), bool)
+        keep[starts + sizes] = False
+        apart[keep] = data[offsets[first]:offsets[last]]
+        words, places = _word_hashes(apart, separators)
+        yield words, np.searchsorted(places, np.append(starts, len(apart)))
+        first = last
+
+
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """The sorted distinct 64-bit hashes of each text's five-word shingles.
 
@@ -61,43 +85,20 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     fewer words has one shingle of all of them; a text without words, or null,
     has none.
     """
-    texts = texts.cast(pa.large_binary())
-    lengths = texts.fill_null(b"")
-    offsets = np.frombuffer(lengths.buffers()[1], np.int64)[lengths.offset:lengths.offset + len(lengths) + 1]
-    data = np.frombuffer(lengths.buffers()[2] or b"", np.uint8)
     sets: list[np.ndarray] = []
-    first = 0
-    while first < len(lengths):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
-        sets += _chunk_sets(data, offsets[first:last + 1])
-        first = last
-    return sets
-
-
-def _chunk_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    # A space between texts keeps their words apart.
-    sizes = np.diff(offsets)
-    starts = offsets[:-1] - offsets[0] + np.arange(len(sizes))
-    apart = np.full(int(sizes.sum()) + len(sizes), 32, np.uint8)
-    keep = np.ones(len(apart), bool)
-    keep[starts + sizes] = False
-    apart[keep] = data[offsets[0]:offsets[-1]]
-    words, places = _word_hashes(apart)
-    bounds = np.searchsorted(places, np.append(starts, len(apart)))
-    if len(words) >= WORDS:
-        rolled = np.zeros(len(words) - WORDS + 1, np.uint64)
+    for words, bounds in text_words(texts):
+        rolled = np.zeros(max(0, len(words) - WORDS + 1), np.uint64)
         for i in range(WORDS):
             rolled = rolled * _ODD + words[i:len(rolled) + i]
         rolled = mix(rolled)
-    sets = []
-    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-        if b - a >= WORDS:
-            sets.append(np.unique(rolled[a:b - WORDS + 1]))
-        elif b > a:
-            short = np.uint64(b - a)
-            for word in words[a:b]:
-                short = mix(np.array([short]) * _ODD + word)[0]
-            sets.append(np.array([short], np.uint64))
-        else:
-            sets.append(np.zeros(0, np.uint64))
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            if b - a >= WORDS:
+                sets.append(np.unique(rolled[a:b - WORDS + 1]))
+            elif b > a:
+                short = np.array([b - a], np.uint64)
+                for word in words[a:b]:
+                    short = mix(short * _ODD + word)
+                sets.append(short)
+            else:
+                sets.append(np.zeros(0, np.uint64))
     return sets
