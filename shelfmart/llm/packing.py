@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,12 @@ class WordEncoder:
         return b"".join(map(self._known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that they share its words."""
+    return WordEncoder(path)
+
+
 def difference(sizes: np.ndarray, windows: int) -> np.ndarray:
     """Deal ``sizes`` over ``windows`` by largest differencing: the window of each."""
     def alone(i: int) -> np.ndarray:
@@ -129,7 +136,7 @@ def pack_documents(docs: DataFrame, id_col: str, text_col: str, tokenizer: str,
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         sequence = TaskContext.get().partitionId() << 33
         full, pieces = [], []
 
