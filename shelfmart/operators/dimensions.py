@@ -121,30 +121,44 @@ def dim_book(lines: DataFrame, lookups: DataFrame | None = None) -> DataFrame:
 
 def customer_totals(lines: DataFrame) -> DataFrame:
     """Lifetime totals per customer code: first purchase day, number of lines
-    and amount spent (as ``decimal(22,2)`` before narrowing)."""
+    and amount spent, as ``bigint`` and ``decimal(22,2)``."""
     return (lines.groupBy(F.col("customer_code"))
                  .agg(F.min("purchase_date").alias("first_purchase_date"),
                       F.count(F.lit(1)).alias("total_purchases"),
                       F.sum("total_amount").alias("total_amount_spent")))
 
 
-def finish_customer_totals(totals: DataFrame) -> DataFrame:
-    """Narrow the totals to the customer dimension's types."""
-    return totals.select(
-        "customer_code", "first_purchase_date",
-        F.col("total_purchases").cast("int").alias("total_purchases"),
-        F.col("total_amount_spent").try_cast("decimal(12,2)").alias("total_amount_spent"))
+def report_types(customers: DataFrame) -> DataFrame:
+    """``customers`` with their totals as ``int`` and ``decimal(12,2)``, for reports.
+
+    A total that doesn't fit stops the job; it never turns into null."""
+    def fitted(name: str, kind: str):
+        narrow = F.col(name).try_cast(kind)
+        message = F.concat(F.lit(f"{name} exceeds {kind}: "), F.col(name).cast("string"))
+        return F.when(narrow.isNull() & F.col(name).isNotNull(), F.raise_error(message).cast(kind)).otherwise(narrow)
+
+    return customers.withColumns({
+        "total_purchases": fitted("total_purchases", "int"),
+        "total_amount_spent": fitted("total_amount_spent", "decimal(12,2)")})
 
 
 def dim_customer(lines: DataFrame) -> DataFrame:
-    """One row per customer code with lifetime totals."""
-    totals = customer_totals(lines)
-    ids = sequence_numbers(totals, ["customer_code"], "customer_id")
-    return finish_customer_totals(ids.drop("customer_id")).join(
-        ids.select("customer_code", "customer_id"), "customer_code").select(
-        "customer_id", "customer_code",
-        F.lit("Unknown").alias("customer_name"), F.lit("Individual").alias("customer_type"),
-        "first_purchase_date", "total_purchases", "total_amount_spent")
+    """One row per customer code.
+
+    Lifetime totals aren't stored with the members, where an append would leave them
+    behind; :func:`with_lifetime_totals` takes them from the fact."""
+    ids = assign_ids(lines.select("customer_code"), ["customer_code"], "customer_id")
+    return ids.select("customer_id", "customer_code", F.lit("Unknown").alias("customer_name"),
+                      F.lit("Individual").alias("customer_type"))
+
+
+def with_lifetime_totals(customers: DataFrame, fact: DataFrame) -> DataFrame:
+    """Add each customer's first purchase, number of lines and amount spent.
+
+    The fact's ids and amounts are written together, so the totals follow every load
+    and count no line twice, wherever an earlier load stopped."""
+    totals = customer_totals(fact.select(F.col("customer_id").alias("customer_code"), "purchase_date", "total_amount"))
+    return customers.join(totals.withColumnRenamed("customer_code", "customer_id"), "customer_id")
 
 
 def merge_customer_totals(current: DataFrame, new_lines: DataFrame) -> DataFrame:
@@ -159,14 +173,13 @@ def merge_customer_totals(current: DataFrame, new_lines: DataFrame) -> DataFrame
         F.col("total_purchases").alias("_n"),
         F.col("total_amount_spent").alias("_s"))
     merged = current.join(fresh, "customer_code", "full_outer")
-    return finish_customer_totals(merged.select(
+    return merged.select(
         "customer_code",
         F.least("first_purchase_date", "_f").alias("first_purchase_date"),
         (F.coalesce(F.col("total_purchases").cast("long"), F.lit(0)) +
          F.coalesce("_n", F.lit(0))).alias("total_purchases"),
-        F.when(F.col("total_amount_spent").isNull() & F.col("_s").isNull(), F.lit(None))
-         .otherwise(F.coalesce(F.col("total_amount_spent").cast("decimal(22,2)"), F.lit(0)) +
-                    F.coalesce("_s", F.lit(0))).alias("total_amount_spent")))
+        F.coalesce(F.col("total_amount_spent") + F.col("_s"), "total_amount_spent", "_s")
+         .cast("decimal(22,2)").alias("total_amount_spent"))
 
 
 AUDITED_WITH_UPDATE = {"dim_book", "dim_customer"}

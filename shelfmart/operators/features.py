@@ -112,13 +112,68 @@ def stratified_split(labelled: DataFrame, label: str = "is_high_profit", test_si
     if not counts:
         return labelled.withColumn("split", F.lit("train"))
     quota = class_quotas(counts, test_size)
-    hashed = labelled.withColumn("_h", F.xxhash64(F.lit(seed), F.col(id_col)))
-    ranked = sequence_numbers(hashed, ["_h", id_col], "_rank", group_cols=[label], start=0)
-    limit = F.lit(0)
+    # Only labels, hashes and ids are sorted; they give each class's last test row.
+    draw = F.xxhash64(F.lit(seed), F.col(id_col))
+    ranked = sequence_numbers(labelled.select(label, id_col, draw.alias("_h")), ["_h", id_col], "_rank",
+                              group_cols=[label], start=1)
+    last = F.lit(False)
     for c, q in quota.items():
-        limit = F.when(F.col(label) == F.lit(c), F.lit(q)).otherwise(limit)
-    return ranked.withColumn("split", F.when(F.col("_rank") < limit, "test").otherwise("train")) \
-        .drop("_h", "_rank")
+        last = last | ((F.col(label) == F.lit(c)) & (F.col("_rank") == F.lit(q)))
+    in_test = F.lit(False)
+    for row in ranked.where(last).collect():
+        before = (draw < F.lit(row["_h"])) | ((draw == F.lit(row["_h"])) & (F.col(id_col) <= F.lit(row[id_col])))
+        in_test = in_test | ((F.col(label) == F.lit(row[label])) & before)
+    return labelled.withColumn("split", F.when(in_test, "test").otherwise("train"))
+
+
+def draw_rows(rows: DataFrame, about: int, id_col: str = "source_id", seed: int = 42) -> DataFrame:
+    """About ``about`` of ``rows``, or all if there are no more, by a seeded hash of the id."""
+    total = rows.count()
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.lit("fit"), F.col(id_col)), F.lit(1 << 30))
+    return rows if total <= about else rows.where(draw < F.lit(int((about << 30) / total)))
+
+
+# Upper edges of the tiers; a value on an edge belongs to the tier above.
+LENGTH_EDGES = (150, 300, 500)
+RATING_EDGES = (3.0, 4.0, 4.5)
+
+# Ages in years: new and recent books are up to these, classics from the last.
+NEW_RELEASE_AGE, RECENT_AGE, CLASSIC_AGE = 1, 5, 25
+
+# Pages from which the length no longer adds to the quality score.
+FULL_LENGTH = 300
+
+
+def book_features(rows: DataFrame, length_edges: tuple = LENGTH_EDGES, rating_edges: tuple = RATING_EDGES,
+                  new_release_age: int = NEW_RELEASE_AGE, recent_age: int = RECENT_AGE,
+                  classic_age: int = CLASSIC_AGE) -> DataFrame:
+    """Features of a book's age, length, rating and price, a row per row of ``rows``.
+
+    Logarithms are ``ln(1 + x)``; tiers count the edges at or below a value.  The quality
+    score is the rating, weighted from one half for no pages to one for ``FULL_LENGTH`` pages or
+    more.  The ``category_*`` columns multiply the category's code with rating, age and
+    quality.  A logarithm of zero or less and a division by zero are null.
+    """
+    if not new_release_age <= recent_age < classic_age:
+        raise ValueError("new releases must be recent, and recent books no classics")
+
+    def log(name: str):
+        return F.when(F.col(name) > -1, F.log1p(F.col(name).cast("double")))
+
+    def tier(name: str, edges: tuple):
+        return sum((F.col(name) >= F.lit(e)).cast("int") for e in edges)
+
+    pages = F.greatest(F.lit(0.0), F.least(F.col("pages_clean") / F.lit(FULL_LENGTH), F.lit(1.0)))
+    code, age = F.col("category_encoded").cast("double"), F.col("book_age")
+    quality = F.col("rating_clean") * (F.lit(0.5) + pages / 2)
+    return rows.select(
+        "source_id", log("pages_clean").alias("page_count_log"), tier("pages_clean", length_edges).alias("length_tier"),
+        tier("rating_clean", rating_edges).alias("rating_tier"), quality.alias("quality_score"),
+        log("book_age").alias("book_age_log"), (age <= new_release_age).cast("int").alias("is_new_release"),
+        (age <= recent_age).cast("int").alias("is_recent"), (age >= classic_age).cast("int").alias("is_classic"),
+        (code * F.col("rating_clean")).alias("category_rating"), (code * age).alias("category_age"),
+        (code * quality).alias("category_quality"),
+        F.when(F.col("pages_clean") != 0, F.col("item_price") / F.col("pages_clean")).alias("price_per_page"))
 
 
 def fit_scaler(train: DataFrame, width: int, col: str = "features") -> list[tuple[float, float]]:

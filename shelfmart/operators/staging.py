@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfmart.functions.dates import fiscal_quarter, fiscal_year, parse_purchase_day
 from shelfmart.functions.money import margin_percent, to_cents
 from shelfmart.functions.text import is_placeholder, strip_unicode_space
+from shelfmart.session import materialize
 
 CALENDAR_START = dt.date(2018, 1, 1)
 CALENDAR_END = dt.date(2025, 12, 31)
@@ -106,26 +107,15 @@ def pending_lines(staging: DataFrame, loaded_ids: DataFrame) -> DataFrame:
 def duplicate_lines(staging: DataFrame, content_cols: list[str] | None = None) -> DataFrame:
     """Lines whose content repeats a line with a smaller id.
 
-    Content is every column but ``id``, ``processed`` and ``created_at``,
-    nulls equal.  A first pass groups only a content hash (a few bytes per
-    line, combined map-side), so the full text of lines is shuffled only for
-    lines whose hash repeats.  Those candidates are then grouped by their
-    exact content, so a hash collision costs work but never a wrong answer.
-    Groups are counted with partial aggregation; a group holding a large
-    share of all lines is combined map-side, and the join back to the lines
-    uses the group key, never pairing lines with each other.
+    Content is every column but ``id``, ``processed`` and ``created_at``, with
+    nulls equal and 0.0 equal to -0.0.  Lines are grouped by content once, with
+    equal lines combined before the shuffle.  Only groups of several lines are
+    written; as the join reads that table, a group with many lines can be split.
     """
     cols = content_cols or [c for c in staging.columns if c not in ("id", "processed", "created_at")]
-    # Lengths go into the hash so that nulls in different columns do not hash alike.
-    sized = [F.coalesce(F.length(F.col(c).cast("string")), F.lit(-1)) for c in cols]
-    keyed = staging.select("id", F.struct(*cols).alias("_content"),
-                           F.xxhash64(*cols, *sized).alias("_h1"), F.hash(*cols, *sized).alias("_h2"))
-    repeated = (keyed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
-                     .where(F.col("_n") > 1).select("_h1", "_h2"))
-    candidates = keyed.join(repeated, ["_h1", "_h2"], "left_semi").select("id", "_content")
-    groups = (candidates.groupBy("_content")
-                        .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-                        .where(F.col("copies") > 1))
-    joined = candidates.join(groups, "_content")
-    return (joined.where(F.col("id") != F.col("first_id"))
-                  .select("id", "first_id", "copies"))
+    keyed = staging.select("id", F.struct(*cols).alias("_content"))
+    groups = materialize(keyed.groupBy("_content")
+                              .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+                              .where(F.col("copies") > 1), "repeated-lines")
+    return (keyed.join(groups, "_content").where(F.col("id") != F.col("first_id"))
+                 .select("id", "first_id", "copies"))

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfmart.session import materialize
+
+
 def _first_reply(replies: DataFrame, keys: list[str]) -> DataFrame:
     """One reply per request key; a reply logged twice is kept once."""
     return (replies.groupBy(*keys)
@@ -44,10 +47,12 @@ class RecordedTitleSearch:
 
 
 class RecordedVolumeSearch:
-    """Replays volume-search replies by the exact query text."""
+    """Replays volume-search replies by the exact query text.  With ``keep`` the
+    replies are prepared and written once, for use in several rounds."""
 
-    def __init__(self, replies: DataFrame):
-        self.replies = _first_reply(replies, ["query"])
+    def __init__(self, replies: DataFrame, keep: bool = False):
+        first = _first_reply(replies, ["query"])
+        self.replies = materialize(first, "volume-replies") if keep else first
 
     def request(self, queries: DataFrame, query_col: str, attempt_col: str | None = None) -> DataFrame:
         r = self.replies.withColumnRenamed("query", "_q")
@@ -100,22 +105,26 @@ class LiveTransport:
 def http_fetcher(base_url: str, param: str, extra: dict[str, str] | None = None,
                  timeout: float = 10.0) -> Callable[[str], tuple[str, int | None, str | None]]:
     """A ``fetch`` for :class:`LiveTransport`: GET ``base_url?param=<query>``
-    with the query URL-encoded."""
+    with the query URL-encoded.
+
+    The ``+`` before ``inauthor:`` separates two terms, so it is sent as a space.  No answer in
+    time is a ``timeout``; any other failure, also a broken or undecodable reply, an ``error``.
+    """
+    import http.client
     import urllib.error
     import urllib.parse
     import urllib.request
 
     def fetch(query: str):
-        args = {param: query, **(extra or {})}
+        args = {param: query.replace("+inauthor:", " inauthor:"), **(extra or {})}
         url = f"{base_url}?{urllib.parse.urlencode(args)}"
         try:
             with urllib.request.urlopen(url, timeout=timeout) as resp:
                 return "ok", resp.status, resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             return "error", err.code, err.read().decode("utf-8", "replace")
-        except TimeoutError:
-            return "timeout", None, None
-        except OSError as err:
-            return "error", None, str(err)
+        except (OSError, http.client.HTTPException, UnicodeDecodeError) as err:
+            late = isinstance(err, TimeoutError) or isinstance(getattr(err, "reason", None), TimeoutError)
+            return ("timeout", None, None) if late else ("error", None, str(err))
 
     return fetch

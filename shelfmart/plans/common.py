@@ -17,13 +17,19 @@ from shelfmart.sources import tables
 _BUILT: dict[tuple, object] = {}
 
 
-def _key(spark: SparkSession, data_dir: str, *parts) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), *parts)
+def input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Number of the files below ``data_dir`` and a hash of their paths, sizes and times.
 
+    Only the listing is read, not the files."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
+                  .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")))
+    return tuple(files.agg(F.count("h"), F.sum("h")).first())
 
-def remember(spark: SparkSession, data_dir: str, name: str, build):
-    """Build ``name`` for this session and input folder once."""
-    key = _key(spark, data_dir, name)
+
+def remember(spark: SparkSession, data_dir: str, name: str, build, **parameters):
+    """Build ``name`` once for this session, these input files and ``parameters``."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), input_state(spark, data_dir), name,
+           tuple(sorted(parameters.items())))
     if key not in _BUILT:
         _BUILT[key] = build()
     return _BUILT[key]
@@ -43,7 +49,7 @@ def warehouse(spark: SparkSession, data_dir: str,
         root = new_run_dir(spark, "warehouse")
         return wh_plan.full_refresh(spark, staging, tables.profit_ranges(spark, data_dir), root)
 
-    return remember(spark, data_dir, f"warehouse:{processed_only}", build)
+    return remember(spark, data_dir, "warehouse", build, processed_only=processed_only)
 
 
 def enriched_books(spark: SparkSession, data_dir: str):

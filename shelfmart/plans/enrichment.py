@@ -12,13 +12,15 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfmart.operators import enrichment as enr
 from shelfmart.operators.transports import RecordedTitleSearch, RecordedVolumeSearch
 from shelfmart.plans import common
-from shelfmart.session import new_run_dir
+from shelfmart.session import materialize, new_run_dir
 from shelfmart.sources import tables
 from shelfmart.sources.csv_files import write_csv
+from shelfmart.sources.legacy_cache import path_exists
 
 TITLE_COLUMNS = list(enr.TITLE_COLUMN_TYPES)
 VOLUME_COLUMNS = list(enr.VOLUME_COLUMN_TYPES)
@@ -138,40 +140,44 @@ def cache_misses(spark: SparkSession, data_dir: str) -> DataFrame:
                             title_lookup_results(spark, data_dir))
 
 
-def volume_lookup_run(spark: SparkSession, data_dir: str, batch_keys: int = 50_000) -> str:
+def volume_lookup_run(spark: SparkSession, data_dir: str, batch_keys: int = 50_000,
+                      cache_path: str | None = None) -> tuple[str, str]:
     """Bring the volume cache up to date for all staging titles.
 
-    The earlier cache is copied into this run's cache table; misses are
-    fetched in batches of about ``batch_keys`` keys, and each batch appends
-    its definite answers to the cache before the next starts, so a stop
-    keeps finished batches and a rerun asks only for what is still missing.
+    ``cache_path`` names a cache that outlives the run; by default the run has its own.
+    A new cache starts with the earlier lookups in ``data_dir``, or empty if there are
+    none.  Titles that the cache lacks are written once, divided into batches of about
+    ``batch_keys``.  Each batch reads its own titles only and appends its definite answers
+    before the next one starts, so that a run after a stop asks for the rest.  Returns the
+    run's folder and the cache's.
     """
     def build():
         run = new_run_dir(spark, "volume-lookup")
-        cache_path = f"{run}/cache"
-        tables.volume_cache(spark, data_dir).write.parquet(cache_path)
+        cache = cache_path or f"{run}/cache"
+        if not path_exists(spark, f"{cache}/_SUCCESS"):
+            tables.volume_cache(spark, data_dir).write.mode("append").parquet(cache)
         keys = enr.lookup_keys(_stage(spark, data_dir))
-        misses = enr.cache_misses(keys, spark.read.parquet(cache_path),
-                                  title_lookup_results(spark, data_dir))
-        misses.write.parquet(f"{run}/misses")
-        misses = spark.read.parquet(f"{run}/misses")
+        misses = materialize(enr.cache_misses(keys, spark.read.parquet(cache), title_lookup_results(spark, data_dir)),
+                             "volume-misses")
         batches = max(1, math.ceil(misses.count() / batch_keys))
-        transport = RecordedVolumeSearch(tables.volume_replies(spark, data_dir))
+        (misses.withColumn("batch", F.pmod(F.xxhash64("lookup_key"), F.lit(batches)).cast("int"))
+               .write.partitionBy("batch").parquet(f"{run}/misses"))
+        with_batch = T.StructType([*misses.schema.fields, T.StructField("batch", T.IntegerType())])
+        stored_misses = spark.read.schema(with_batch).parquet(f"{run}/misses")
+        transport = RecordedVolumeSearch(tables.volume_replies(spark, data_dir), keep=True)
         for b in range(batches):
-            part = misses.where(F.pmod(F.xxhash64("lookup_key"), F.lit(batches)) == b)
-            part = part.join(spark.read.parquet(cache_path).select(
-                F.col("cache_key").alias("lookup_key")), "lookup_key", "left_anti")
+            part = stored_misses.where(F.col("batch") == b).drop("batch")
             cascade = enr.fetch_cascade(part, transport, f"{run}/replies/batch={b}")
             cascade.write.parquet(f"{run}/cascade/batch={b}")
             stored = spark.read.parquet(f"{run}/cascade/batch={b}")
-            enr.new_cache_entries(stored).write.mode("append").parquet(cache_path)
-        return run
+            enr.new_cache_entries(stored).write.mode("append").parquet(cache)
+        return run, cache
 
-    return common.remember(spark, data_dir, "volume-lookup", build)
+    return common.remember(spark, data_dir, "volume-lookup", build, batch_keys=batch_keys, cache_path=cache_path)
 
 
 def fetch_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{volume_lookup_run(spark, data_dir)}/cascade").drop("batch")
+    return spark.read.parquet(f"{volume_lookup_run(spark, data_dir)[0]}/cascade").drop("batch")
 
 
 def parse_google(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,13 +185,13 @@ def parse_google(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{volume_lookup_run(spark, data_dir)}/cache").select(*CACHE_COLUMNS)
+    return spark.read.parquet(volume_lookup_run(spark, data_dir)[1]).select(*CACHE_COLUMNS)
 
 
 def google_books_run(spark: SparkSession, data_dir: str) -> str:
     def build():
         run = new_run_dir(spark, "volume-enriched")
-        cache = spark.read.parquet(f"{volume_lookup_run(spark, data_dir)}/cache")
+        cache = spark.read.parquet(volume_lookup_run(spark, data_dir)[1])
         enriched = enr.attach_volume_results(_stage(spark, data_dir), cache)
         enriched.write.parquet(f"{run}/parquet")
         write_csv(spark.read.parquet(f"{run}/parquet"), f"{run}/csv")

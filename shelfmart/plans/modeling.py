@@ -62,7 +62,7 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_summary(summary: DataFrame, path: str) -> DataFrame:
-    """Write the one-row run summary as JSON (overwriting) and read it back."""
+    """Write the one-row run summary as JSON into the new folder ``path`` and read it back."""
     summary.coalesce(1).write.json(path)
     return summary.sparkSession.read.schema(SUMMARY_SCHEMA).json(path)
 
@@ -78,8 +78,13 @@ def summary_row(spark: SparkSession, threshold: float, metrics: DataFrame,
         "accuracy", "precision", "recall", "f1", "roc_auc")
 
 
-def classifier_run(spark: SparkSession, data_dir: str, **model_overrides) -> str:
-    """Run the whole classifier job once per session and input folder."""
+def classifier_run(spark: SparkSession, data_dir: str, fit_rows: int | None = None,
+                   **model_overrides) -> str:
+    """Run the whole classifier job once per session, input and parameters.
+
+    ``fit_rows`` bounds the training rows that the trees are fitted on, as every level
+    of every tree passes over them; by default all are used.  About as many are drawn
+    by a seeded hash.  Labels, split, scaling and test scores always cover all rows."""
     def build():
         run = new_run_dir(spark, "profit-classifier")
         labelled, threshold = labelled_rows(spark, data_dir)
@@ -104,8 +109,10 @@ def classifier_run(spark: SparkSession, data_dir: str, **model_overrides) -> str
         scaled = fx.apply_scaler(split, stats)
         scaled.write.parquet(f"{run}/scaled")
         scaled = spark.read.parquet(f"{run}/scaled")
-        model = models.train_classifier(scaled.where(F.col("split") == "train"),
-                                        **model_overrides)
+        train = scaled.where(F.col("split") == "train")
+        if fit_rows is not None:
+            train = fx.draw_rows(train, fit_rows)
+        model = models.train_classifier(train, **model_overrides)
         model.write().save(f"{run}/model")
         preds = models.score_classifier(model, scaled.where(F.col("split") == "test"))
         preds.select("source_id", "is_high_profit", "prediction", "probability") \
@@ -116,7 +123,7 @@ def classifier_run(spark: SparkSession, data_dir: str, **model_overrides) -> str
         write_summary(summary, f"{run}/summary")
         return run
 
-    return common.remember(spark, data_dir, "profit-classifier", build)
+    return common.remember(spark, data_dir, "profit-classifier", build, fit_rows=fit_rows, **model_overrides)
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +185,7 @@ def batch_score_profit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("source_id"), "category", F.col("ship_city").alias("city"),
         F.col("ship_state").alias("state"), F.month("purchase_date").alias("month"),
         F.quarter("purchase_date").alias("quarter"), "quantity")
-    out = f"{run}/batch_scores"
+    out = new_run_dir(spark, "batch-scores")
     score_lines(lines, vocab, stats, model).write.parquet(out)
     return spark.read.parquet(out)
 
@@ -222,13 +229,18 @@ def enriched_features_run(spark: SparkSession, data_dir: str, as_of_year: int =
         out.write.parquet(f"{run}/features")
         return run
 
-    return common.remember(spark, data_dir, "enriched-features", build)
+    return common.remember(spark, data_dir, "enriched-features", build, as_of_year=as_of_year)
 
 
 def prepare_enriched_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{enriched_features_run(spark, data_dir)}/features")
 
 
+def book_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derived book features of every enriched row."""
+    return fx.book_features(prepare_enriched_features(spark, data_dir))
+
+
 def holdout_flag(seed: int = 42, test_share: float = 0.2):
     """Seeded hash holdout of about ``test_share`` of the rows by source id."""
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("source_id")), F.lit(10_000))

@@ -193,7 +193,7 @@ def dim_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return common.warehouse(spark, data_dir).table("dim_customer").select(
+    return dims.report_types(common.warehouse(spark, data_dir).customers()).select(
         "customer_id", "customer_code", "customer_name", "customer_type", "first_purchase_date",
         "total_purchases", "total_amount_spent")
 
@@ -227,36 +227,56 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
             .orderBy("id").limit(n))
 
 
-def merge_lifetime_step(spark: SparkSession, totals_path: str, ledger_path: str,
-                        lines: DataFrame, out_path: str) -> str:
-    """Merge ``lines`` not yet in the ledger into the totals at ``totals_path``.
+def write_lifetime_state(totals: DataFrame, merged_ids: DataFrame, path: str) -> None:
+    """Write customer totals and the ids of the lines in them as one table.
 
-    Writes the merged totals to ``out_path`` and then appends the merged ids
-    to the ledger, so repeating the step with the same lines changes nothing.
-    """
-    merged_ids = spark.read.parquet(ledger_path).select(F.col("source_id").alias("id"))
-    new_lines = materialize(lines.join(merged_ids, "id", "left_anti"), "merge-lines")
-    current = spark.read.parquet(totals_path)
-    dims.merge_customer_totals(current, new_lines).write.parquet(out_path)
-    new_lines.select(F.col("id").alias("source_id")).write.mode("append").parquet(ledger_path)
-    return out_path
+    One write commits both, so that a stop can't leave totals without their ids."""
+    rows = totals.withColumn("part", F.lit("totals")).unionByName(
+        merged_ids.select("source_id", F.lit("ids").alias("part")), allowMissingColumns=True)
+    rows.write.partitionBy("part").parquet(path)
+
+
+def lifetime_state(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The totals and the merged ids of a state folder."""
+    rows = spark.read.parquet(path)
+    return (rows.where("part = 'totals'").drop("part", "source_id"),
+            rows.where("part = 'ids'").select("source_id"))
+
+
+def merge_lifetime_step(spark: SparkSession, state_path: str, lines: DataFrame, out_path: str) -> DataFrame:
+    """Merge the ``lines`` that ``state_path`` doesn't hold yet into a new state at
+    ``out_path``.  Repeating the step with the same lines changes no total."""
+    totals, merged = lifetime_state(spark, state_path)
+    new_lines = materialize(lines.join(merged.withColumnRenamed("source_id", "id"), "id", "left_anti"), "merge-lines")
+    write_lifetime_state(dims.merge_customer_totals(totals, new_lines),
+                         merged.union(new_lines.select("id")), out_path)
+    return lifetime_state(spark, out_path)[0]
 
 
 def merge_customer_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime totals after merging unprocessed accepted lines into the
-    customer dimension of the processed load.
-
-    A ledger of merged line ids, seeded with the load's own line ids, makes
-    the merge repeatable without double counting.
-    """
+    customer dimension of the processed load."""
     wh = common.warehouse(spark, data_dir, processed_only=True)
     run = new_run_dir(spark, "customer-merge")
-    wh.table("dim_customer").select("customer_code", "first_purchase_date", "total_purchases",
-                                    "total_amount_spent").write.parquet(f"{run}/totals-0")
-    wh.table("load_log").write.parquet(f"{run}/merged_ids")
+    write_lifetime_state(wh.customers().select("customer_code", "first_purchase_date", "total_purchases",
+                                               "total_amount_spent"), wh.table("load_log"), f"{run}/before")
     staging = tables.staging(spark, data_dir)
     waiting = stg.accepted_lines(stg.stage_sales(
         staging.where(~F.coalesce(F.col("processed"), F.lit(False)))))
-    out = merge_lifetime_step(spark, f"{run}/totals-0", f"{run}/merged_ids", waiting,
-                              f"{run}/totals-1")
-    return spark.read.parquet(out)
+    return dims.report_types(merge_lifetime_step(spark, f"{run}/before", waiting, f"{run}/after"))
+
+
+# Expected rows in SQL (DuckDB): one row per day of the calendar.
+DIM_DATE_SQL = """
+SELECT row_number() OVER (ORDER BY d) AS date_id, CAST(d AS DATE) AS full_date,
+       CAST(year(d) AS INT) AS year, CAST(quarter(d) AS INT) AS quarter, CAST(month(d) AS INT) AS month,
+       monthname(d) AS month_name, CAST(day(d) AS INT) AS day, CAST(isodow(d) - 1 AS INT) AS day_of_week,
+       dayname(d) AS day_name, isodow(d) >= 6 AS is_weekend, CAST(weekofyear(d) AS INT) AS week_of_year,
+       CAST(year(d - INTERVAL 3 MONTH) AS INT) AS fiscal_year,
+       CAST(quarter(d - INTERVAL 3 MONTH) AS INT) AS fiscal_quarter
+FROM generate_series(TIMESTAMP '2018-01-01', TIMESTAMP '2025-12-31', INTERVAL 1 DAY) AS t(d)"""
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar of the loaded warehouse."""
+    return common.warehouse(spark, data_dir).table("dim_date").drop("created_at")

@@ -54,6 +54,10 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.table_path(name))
 
+    def customers(self) -> DataFrame:
+        """The customer dimension with lifetime totals over all loads."""
+        return dims.with_lifetime_totals(self.table("dim_customer"), self.table("fact_sales"))
+
     def accepted(self) -> DataFrame:
         return self.staged(True).drop("reasons")
 
@@ -193,7 +197,8 @@ def append_pending(wh: Warehouse, staging: DataFrame) -> DataFrame:
     with ``processed`` not true whose id is not in the load log or the fact;
     (2) their typed rows are written to a batch folder; (3) new members of
     each dimension are appended with ids after the current maximum;
-    (4) fact rows are appended; (5) the ids are appended to the load log.
+    (4) fact rows are appended; (5) broken rules that the quarantine lacks are
+    appended to it; (6) the ids are appended to the load log.
     A rerun finds nothing pending, or only what a stop left, and so never
     doubles rows.  Returns the typed pending rows of this batch.
     """
@@ -222,13 +227,9 @@ def append_pending(wh: Warehouse, staging: DataFrame) -> DataFrame:
         return d.join(firsts, "title").select(
             "book_id", "title", dims.strip_unicode_space("title").alias("title_clean"), "category")
 
-    totals = dims.finish_customer_totals(dims.customer_totals(lines))
-
     def customer_rows(d):
-        return d.join(totals, "customer_code").select(
-            "customer_id", "customer_code", F.lit("Unknown").alias("customer_name"),
-            F.lit("Individual").alias("customer_type"), "first_purchase_date",
-            "total_purchases", "total_amount_spent")
+        return d.select("customer_id", "customer_code", F.lit("Unknown").alias("customer_name"),
+                        F.lit("Individual").alias("customer_type"))
 
     run_together([
         lambda: append_members(
@@ -247,7 +248,9 @@ def append_pending(wh: Warehouse, staging: DataFrame) -> DataFrame:
                                "customer_id", customer_rows),
     ])
     write_fact(wh, lines, mode="append")
-    _write(reject_rows(rejected), wh.table_path("quarantine"), mode="append")
+    known = wh.table("quarantine")
+    _write(reject_rows(rejected).join(known, known.columns, "left_anti"), wh.table_path("quarantine"),
+           mode="append")
     _write(batch_rows.select(F.col("id").alias("source_id")), wh.table_path("load_log"),
            mode="append")
     return batch_rows

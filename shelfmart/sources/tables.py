@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart import schemas
+from shelfmart.sources.legacy_cache import path_exists
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,20 +18,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame read in fewer partitions than the cluster has cores.
-
-    A large table arrives in many files and is left as it is; a table in one
-    small file (one Parquet row group is one task) is dealt round-robin over
-    the cores so per-row parsing runs in parallel."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "staging_oltp"))
+    return read_table(spark, data_dir, "staging_oltp")
 
 
 def title_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +31,9 @@ def volume_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier lookup cache; no rows if there is none yet."""
+    if not path_exists(spark, f"{data_dir.rstrip('/')}/gb_cache.parquet"):
+        return spark.createDataFrame([], schemas.VOLUME_CACHE)
     return read_table(spark, data_dir, "gb_cache")
 
 

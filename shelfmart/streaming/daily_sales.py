@@ -7,7 +7,8 @@ none may be dropped.  The state holds one row per purchase day, so it grows
 with the calendar, not with the lines.  Each batch writes the full table of
 totals to a new folder named by its batch id and a unique attempt name, so
 nothing is ever overwritten; a replayed batch writes the same rows again
-under another attempt, and readers take one attempt of the last batch.  The
+under another attempt.  A finished attempt is entered in a log, and readers take
+the last one entered, never an attempt that a stop cut off.  The
 checkpoint lets a restarted query continue from the last completed batch.
 """
 
@@ -23,6 +24,9 @@ from shelfmart import schemas
 from shelfmart.operators.staging import accepted_lines, stage_sales
 
 
+_FINISHED = "batch long, path string"
+
+
 def daily_totals(lines: DataFrame) -> DataFrame:
     """Per purchase day of accepted lines: count, revenue and profit."""
     accepted = accepted_lines(stage_sales(lines))
@@ -42,7 +46,10 @@ def start_daily_sales(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         attempt = "a" + uuid.uuid4().hex
-        batch.write.parquet(f"{output_dir}/batch={batch_id}/attempt={attempt}")
+        path = f"{output_dir}/batch={batch_id}/attempt={attempt}"
+        batch.write.parquet(path)
+        (spark.createDataFrame([(batch_id, path)], _FINISHED).coalesce(1)
+              .write.mode("append").json(f"{output_dir}/_finished"))
 
     writer = (daily_totals(stream).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_dir)
@@ -53,10 +60,8 @@ def start_daily_sales(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 
 def latest_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """The totals written by the last completed batch."""
-    batches = spark.read.parquet(output_dir)
-    last = batches.agg(F.max_by("attempt", "batch"), F.max("batch")).first()
-    return (batches.where((F.col("batch") == last[1]) & (F.col("attempt") == last[0]))
-                   .drop("batch", "attempt"))
+    finished = spark.read.schema(_FINISHED).json(f"{output_dir}/_finished")
+    return spark.read.parquet(finished.agg(F.max_by("path", "batch")).first()[0])
 
 
 def run_daily_sales(spark: SparkSession, source_dir: str, work_dir: str,

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
+import pytest
 from pyspark.sql import functions as F
 
+from shelfmart.operators import dimensions as dims
+from shelfmart.operators import staging as stg
 from shelfmart.plans import reports, staging
 from shelfmart.plans import warehouse as wh_plan
 from shelfmart.session import new_run_dir
@@ -46,18 +52,51 @@ def test_full_refresh_publishes_new_version(spark, sf0001):
 
 
 def test_merge_step_is_repeatable(spark, sf0001):
-    from shelfmart.operators import staging as stg
     run = new_run_dir(spark, "t-merge")
     wh = staging.common.warehouse(spark, sf0001, processed_only=True)
-    wh.table("dim_customer").select("customer_code", "first_purchase_date", "total_purchases",
-                                    "total_amount_spent").write.parquet(f"{run}/t0")
-    wh.table("load_log").write.parquet(f"{run}/ledger")
+    totals = wh.customers().select("customer_code", "first_purchase_date", "total_purchases", "total_amount_spent")
+    staging.write_lifetime_state(totals, wh.table("load_log"), f"{run}/t0")
     lines = tables.staging(spark, sf0001)
     waiting = stg.accepted_lines(stg.stage_sales(
         lines.where(~F.coalesce(F.col("processed"), F.lit(False)))))
-    staging.merge_lifetime_step(spark, f"{run}/t0", f"{run}/ledger", waiting, f"{run}/t1")
-    staging.merge_lifetime_step(spark, f"{run}/t1", f"{run}/ledger", waiting, f"{run}/t2")
-    once = sorted(rows_of_spark(spark.read.parquet(f"{run}/t1")))
-    twice = sorted(rows_of_spark(spark.read.parquet(f"{run}/t2")))
-    assert once == twice
-    assert_same_rows(spark.read.parquet(f"{run}/t1"), sf0001, staging.MERGE_CUSTOMER_LIFETIME_SQL)
+    once = staging.merge_lifetime_step(spark, f"{run}/t0", waiting, f"{run}/t1")
+    twice = staging.merge_lifetime_step(spark, f"{run}/t1", waiting, f"{run}/t2")
+    assert sorted(rows_of_spark(once)) == sorted(rows_of_spark(twice))
+    assert_same_rows(dims.report_types(once), sf0001, staging.MERGE_CUSTOMER_LIFETIME_SQL)
+
+
+def test_customer_totals_follow_an_append_and_a_stop(spark, sf0001, monkeypatch):
+    """The load stops after the fact, before the quarantine and the load log."""
+    lines = tables.staging(spark, sf0001)
+    wh = wh_plan.full_refresh(spark, lines.where(F.col("processed")),
+                              tables.profit_ranges(spark, sf0001), new_run_dir(spark, "t-stop"))
+    write = wh_plan._write
+
+    def stop(df, path, *args, **kwargs):
+        if path.endswith("load_log"):
+            raise KeyboardInterrupt
+        write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(wh_plan, "_write", stop)
+    with pytest.raises(KeyboardInterrupt):
+        wh_plan.append_pending(wh, lines)
+    monkeypatch.undo()
+    wh_plan.append_pending(wh, lines)
+    found = {r.customer_code: (r.total_purchases, r.total_amount_spent) for r in wh.customers().collect()}
+    accepted = stg.accepted_lines(stg.stage_sales(lines))
+    wanted = {r.customer_code: (r.total_purchases, r.total_amount_spent) for r in dims.customer_totals(accepted).collect()}
+    assert found == wanted
+    quarantine = wh.table("quarantine")
+    assert quarantine.count() == quarantine.distinct().count()
+
+
+def test_large_totals_are_kept_and_never_become_null(spark):
+    day = dt.date(2020, 1, 1)
+    lines = spark.createDataFrame([("A", day, Decimal("9999999999.99")), ("A", day, Decimal("0.02")), ("B", day, None)],
+                                  "customer_code string, purchase_date date, total_amount decimal(12,2)")
+    totals = dims.customer_totals(lines)
+    merged = {r.customer_code: r for r in dims.merge_customer_totals(totals, lines).collect()}
+    assert merged["A"].total_amount_spent == Decimal("20000000000.02") and merged["A"].total_purchases == 4
+    assert merged["B"].total_amount_spent is None
+    with pytest.raises(Exception, match="total_amount_spent exceeds"):
+        dims.report_types(totals).collect()
