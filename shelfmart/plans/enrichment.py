@@ -205,6 +205,14 @@ def google_books_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/parquet").select("id", "title", *VOLUME_COLUMNS)
 
 
+def google_enriched_book_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book dimension, written with the volume-lookup values of each title."""
+    books = common.warehouse(spark, data_dir).table("dim_book").select("book_id", "title")
+    cache = spark.read.parquet(volume_lookup_run(spark, data_dir)[1])
+    return materialize(enr.attach_volume_results(books, cache), "volume-books").select(
+        "book_id", "title", "google_rating", "google_page_count", "google_categories")
+
+
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     run = google_books_run(spark, data_dir)
     return enr.enrichment_coverage(spark.read.parquet(f"{run}/parquet"))

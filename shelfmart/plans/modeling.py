@@ -190,6 +190,40 @@ def batch_score_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def leak_free_features(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Classifier input that learns nothing from its test rows.
+
+    The split comes first.  Median, codes and scaling are fitted on the training rows and
+    saved beside the features.  Text that no training row has shares the code after the last.
+    """
+    def build():
+        run = new_run_dir(spark, "leak-free-features")
+        rows = fx.stratified_split(training_rows(spark, data_dir).withColumn("_all", F.lit(0)), "_all", seed=seed)
+        rows = materialize(rows.withColumn("is_test", F.col("split") == "test").drop("_all", "split"), "split-rows")
+        train = rows.where(~F.col("is_test"))
+        threshold = exact_median(train, "profit")
+        vocab = fx.fit_vocabularies(train, TEXT_COLUMNS)
+        for c, v in vocab.items():
+            v.write.parquet(f"{run}/vocab/{c}")
+        vocab = {c: spark.read.parquet(f"{run}/vocab/{c}") for c in TEXT_COLUMNS}
+        feats = materialize(fx.profit_features(fx.apply_vocabularies(rows, vocab, unseen_code=True)), "leak-free-rows")
+        stats = fx.fit_scaler(feats.where(~F.col("is_test")), len(fx.FEATURES))
+        spark.createDataFrame([(i, name, m, s) for i, (name, (m, s)) in enumerate(zip(fx.FEATURES, stats))],
+                              "position int, feature string, mean double, deviation double").write.parquet(f"{run}/scaler")
+        spark.createDataFrame([(threshold,)], "threshold double").write.parquet(f"{run}/threshold")
+        if threshold is None:
+            stats = [(0.0, 1.0)] * len(fx.FEATURES)
+        label = (F.col("profit").cast("double") >= F.lit(threshold).cast("double")).cast("int")
+        (fx.apply_scaler(feats, stats).withColumns({
+            "threshold": F.lit(threshold).cast("double"), "is_high_profit": label}).write.parquet(f"{run}/features"))
+        return run
+
+    run = common.remember(spark, data_dir, "leak-free-features", build, seed=seed)
+    return spark.read.parquet(f"{run}/features").select(
+        "source_id", "is_test", "threshold", "is_high_profit", "category_encoded", "city_encoded", "state_encoded",
+        "scaled_features")
+
+
 # --- enriched regression models -------------------------------------------
 
 def enriched_features_run(spark: SparkSession, data_dir: str, as_of_year: int = 2025) -> str:
