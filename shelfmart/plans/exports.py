@@ -10,6 +10,7 @@ from shelfmart.plans import reports
 from shelfmart.session import new_run_dir
 from shelfmart.sources import tables
 from shelfmart.sources.csv_files import read_csv, write_csv
+from shelfmart.sources.published import latest_version, new_version, publish
 
 EXTRACT_SCHEMA = T.StructType([
     T.StructField("source_id", T.LongType()), T.StructField("purchase_date", T.DateType()),
@@ -28,14 +29,19 @@ def export_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, schemas.STAGING)
 
 
-def extract_for_modeling(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_for_modeling(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the modeling extract as header CSV, skipped when empty, and
-    return the rows read back (none when nothing was written)."""
-    path = f"{new_run_dir(spark, 'model-extract')}/csv"
+    return the rows read back (none when nothing was written).
+
+    A later extract to the same ``path`` replaces this one for its readers, see
+    :func:`shelfmart.sources.published.latest_version`."""
+    path = path or new_run_dir(spark, "model-extract")
+    version = new_version(path)
     extract = reports.sales_book_extract(spark, data_dir)
-    if not write_csv(extract, path, skip_empty=True):
+    if not write_csv(extract, version, skip_empty=True):
         return spark.createDataFrame([], EXTRACT_SCHEMA)
-    return read_csv(spark, path, EXTRACT_SCHEMA)
+    publish(spark, path, version)
+    return read_csv(spark, latest_version(spark, path), EXTRACT_SCHEMA)
 
 # Expected rows in SQL (DuckDB): the CSV round trip returns the staging lines unchanged.
 EXPORT_CSV_ROUNDTRIP_SQL = "SELECT * FROM staging_oltp"

@@ -26,6 +26,7 @@ from shelfmart.plans import common, reports
 from shelfmart.plans.warehouse import fact
 from shelfmart.session import materialize, new_run_dir
 from shelfmart.sources import tables
+from shelfmart.sources.published import latest_version, new_version, publish
 
 MODEL_NAME = "GradientBoostingClassifier"
 SUMMARY_SCHEMA = T.StructType([
@@ -62,9 +63,16 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_summary(summary: DataFrame, path: str) -> DataFrame:
-    """Write the one-row run summary as JSON into the new folder ``path`` and read it back."""
-    summary.coalesce(1).write.json(path)
-    return summary.sparkSession.read.schema(SUMMARY_SCHEMA).json(path)
+    """Write the one-row run summary as JSON and read it back.  A later summary at the
+    same ``path`` replaces this one for its readers."""
+    spark, version = summary.sparkSession, new_version(path)
+    summary.coalesce(1).write.json(version)
+    publish(spark, path, version)
+    return read_summary(spark, path)
+
+
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SUMMARY_SCHEMA).json(latest_version(spark, path))
 
 
 def summary_row(spark: SparkSession, threshold: float, metrics: DataFrame,
@@ -155,7 +163,7 @@ def train_gbt_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_profit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     run = classifier_run(spark, data_dir)
-    return spark.read.schema(SUMMARY_SCHEMA).json(f"{run}/summary")
+    return read_summary(spark, f"{run}/summary")
 
 
 def load_scorer(spark: SparkSession, run: str):

@@ -30,6 +30,7 @@ from shelfmart.operators.facts import fact_sales
 from shelfmart.operators.reports import verify_load
 from shelfmart.operators.staging import (CALENDAR_END, CALENDAR_START, accepted_lines,
                                          pending_lines, reject_rows, stage_sales)
+from shelfmart.sources.published import latest_version, new_version, publish
 
 DIMENSIONS = ["dim_date", "dim_category", "dim_location", "dim_book", "dim_customer",
               "dim_profit_range"]
@@ -163,7 +164,7 @@ def full_refresh(spark: SparkSession, staging: DataFrame, ranges: DataFrame, roo
 
     ``lookups`` (title-keyed ``api_*`` columns) enriches the book dimension.
     """
-    wh = Warehouse(spark, f"{root}/v-{uuid.uuid4().hex[:12]}", calendar_start, calendar_end,
+    wh = Warehouse(spark, new_version(root), calendar_start, calendar_end,
                    dt.datetime.now().replace(microsecond=0))
     write_staged(staging, wh)
     write_dimensions(wh, ranges, lookups)
@@ -175,19 +176,9 @@ def full_refresh(spark: SparkSession, staging: DataFrame, ranges: DataFrame, roo
     return wh
 
 
-def publish(spark: SparkSession, root: str, path: str) -> None:
-    """Record ``path`` as the current version in the append-only log
-    ``<root>/_published``; earlier entries stay."""
-    stamp = dt.datetime.now().strftime("%Y%m%d%H%M%S%f")
-    spark.createDataFrame([(stamp, path)], "published string, path string").coalesce(1) \
-        .write.mode("append").json(f"{root}/_published")
-
-
 def current(spark: SparkSession, root: str) -> Warehouse:
     """The most recently published warehouse version below ``root``."""
-    log = spark.read.schema("published string, path string").json(f"{root}/_published")
-    path = log.orderBy(F.desc("published")).first()["path"]
-    return Warehouse(spark, path)
+    return Warehouse(spark, latest_version(spark, root))
 
 
 def append_pending(wh: Warehouse, staging: DataFrame) -> DataFrame:

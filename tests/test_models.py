@@ -15,6 +15,7 @@ from shelfmart.operators import features as fx
 from shelfmart.operators import metrics as mx
 from shelfmart.operators.ordering import exact_median, sequence_numbers
 from shelfmart.plans import modeling
+from shelfmart.session import new_run_dir
 
 
 def _labels(spark, tp, fp, fn, tn):
@@ -141,6 +142,22 @@ def test_classifier_floor_and_reload(spark, sf001):
     before = {r["source_id"]: (r["prediction"], round(r["probability"], 12)) for r in preds.collect()}
     after = {r["source_id"]: (r["prediction"], round(r["probability"], 12)) for r in again.collect()}
     assert before == after
+    # Pending lines can be scored again in the same session.
+    scores = [sorted(map(tuple, modeling.batch_score_profit(spark, sf001).collect())) for _ in range(2)]
+    assert scores[0] == scores[1] and all(r[1] in (0, 1) and 0 <= r[2] <= 1 for r in scores[0])
+
+
+def test_a_later_summary_replaces_the_first(spark):
+    path = new_run_dir(spark, "t-summary")
+    for accuracy in (0.5, 0.75):
+        row = spark.createDataFrame([("m", "t", ["f"], 1.0, accuracy, 0.0, 0.0, 0.0, 0.0)], modeling.SUMMARY_SCHEMA)
+        assert modeling.write_summary(row, path).first().accuracy == accuracy
+    assert modeling.read_summary(spark, path).count() == 1
+
+
+def test_cross_validation_covers_every_model(spark, sf0001):
+    rows = modeling.cross_validate_r2(spark, sf0001, k=2).collect()
+    assert len(rows) == 3 and all(r.folds == 2 and r.cv_r2_mean <= 1 and r.cv_r2_std >= 0 for r in rows)
 
 
 def test_unseen_values_get_extra_code(spark):
