@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmart.llm.slots import passes
 from shelfmart.llm.text import single_spaced
 from shelfmart.session import materialize
 
@@ -124,20 +125,11 @@ def find_copies(docs: DataFrame, id_col: str, text_col: str, bitmap_bits: int =
     With more repeated fingerprints than slots, more texts than needed are
     compared; the result is the same.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), single_spaced(F.col(text_col)).alias("text"))
-    bitmap = spark.sparkContext.broadcast(
-        repeated_slots(texts.select(_fingerprint(F.col("text"))), bitmap_bits).tobytes())
-    slot_shift = FINGERPRINT_BITS - bitmap_bits
-
-    @F.pandas_udf("boolean")
-    def suspected(fingerprints: pd.Series) -> pd.Series:
-        slots = fingerprints.to_numpy() >> slot_shift
-        marks = np.frombuffer(bitmap.value, np.uint8)
-        return pd.Series((marks[slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool))
-
+    # A fingerprint is the front of the text's hash, so their slots are the same.
+    repeated = repeated_slots(texts.select(_fingerprint(F.col("text"))), bitmap_bits)
     digested = texts.select("id", "text", F.sha2("text", 256).alias("sha"),
-                            suspected(_fingerprint(F.col("text"))).alias("suspect"))
+                            passes(texts, F.xxhash64("text"), repeated).alias("suspect"))
     marked = materialize(
         digested.select("id", "sha", "suspect", F.when(F.col("suspect"), F.col("text")).alias("text")),
         "copy-suspects")
