@@ -129,13 +129,14 @@ class ShardSearcher:
         self.run_most = np.maximum.reduceat(self.weights, self.runs[:-1])
         self.term_runs = np.searchsorted(self.runs, self.starts)
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best documents, ties by id, and their scores."""
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int,
+               docs: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best documents of this shard and the given ones, ties by id, and their scores."""
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         known = self.terms[at] == terms
         at, weights = at[known], weights[known]
         if not len(at):
-            return np.zeros(0, np.int64), np.zeros(0)
+            return docs, scores
         spans = [np.arange(self.term_runs[t], self.term_runs[t + 1]) for t in at]
         runs = np.concatenate(spans)
         factor = np.repeat(weights, [len(s) for s in spans])
@@ -145,7 +146,6 @@ class ShardSearcher:
         turn = np.empty(len(order), np.int64)
         turn[order] = np.arange(len(order))
         turn = turn[place]
-        docs, scores = np.zeros(0, np.int64), np.zeros(0)
         done, step = 0, k
         while done < len(order):
             # Sums of floats may differ in their last bits; a tie must not be missed.
@@ -185,14 +185,17 @@ def _search_block(index: DataFrame, asked: pa.Table, mean_length: float, k: int)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, starts, terms, weights = queries.value
+        # What the task's earlier shards gave is the mark for the next ones.
+        best = [(np.zeros(0, np.int64), np.zeros(0))] * (len(starts) - 1)
         for batch in batches:
             for row in range(batch.num_rows):
                 shard = ShardSearcher([c[row].as_py() for c in batch.columns], mean_length)
-                found = [shard.search(terms[a:b], weights[a:b], k) for a, b in zip(starts[:-1], starts[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(ids[starts[:-1]], [len(docs) for docs, _ in found])),
-                     pa.array(np.concatenate([docs for docs, _ in found])), pa.array(np.concatenate([s for _, s in found]))],
-                    names=["query_id", "doc_id", "score"])
+                best = [shard.search(terms[a:b], weights[a:b], k, *found)
+                        for a, b, found in zip(starts[:-1], starts[1:], best, strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(ids[starts[:-1]], [len(docs) for docs, _ in best])),
+             pa.array(np.concatenate([docs for docs, _ in best])), pa.array(np.concatenate([s for _, s in best]))],
+            names=["query_id", "doc_id", "score"])
 
     return index.select(*_INDEX).mapInArrow(run, "query_id long, doc_id long, score double")
 
