@@ -54,7 +54,8 @@ def drop_site_boilerplate(pages: DataFrame, id_col: str, host_col: str, lines_co
     rows = pages.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"),
                         F.coalesce(F.col(lines_col), F.array().cast("array<string>")).alias("lines"))
     hashes = materialize(
-        rows.where("host is not null").select("host", F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line))).alias("hashes")),
+        rows.where("host is not null").select(
+            "host", F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line))).alias("hashes")),
         "page-lines")
     totals = hashes.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
     counts = hashes.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n"))

@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfmart.llm.shingles import NOT_ALPHANUMERIC, text_words
 from shelfmart.session import materialize
