@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmart.session import materialize
+
 UNDETERMINED = "und"
 
 # Trigrams are counted in slots of their hashes.
@@ -24,6 +26,9 @@ SLOT_BITS = 15
 # Labelled rows that a language is learned from, on average.
 ROWS_PER_LANGUAGE = 5000
 
+# Most languages to tell apart; each takes a column of the profiles.
+MAX_LANGUAGES = 1000
+
 # Log-likelihood that another language must add, per logarithm of the trigrams.
 PENALTY = 3.0
 
@@ -104,11 +109,15 @@ def learn_profiles(rows: DataFrame, text_col: str, lang_col: str, key_col: str,
     Rows without text or language are passed over.  Of a language with more than
     ``rows_per_language`` rows, about as many are used, drawn by a hash of
     ``key_col``.  What comes back to Spark's driver is a count per language and slot.
+    More than ``MAX_LANGUAGES`` languages are an error.
     """
     rows = rows.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
                        F.pmod(F.xxhash64(key_col), F.lit(1 << 30)).alias("draw")).dropna(subset=["text", "lang"])
-    totals = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("total"))
-    drawn = rows.join(totals, "lang").where(F.col("draw") * F.col("total") < F.lit(float(rows_per_language << 30)))
+    totals = materialize(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("total")), "language-rows")
+    if totals.count() > MAX_LANGUAGES:
+        raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values")
+    # A few numbers per language go to the texts, which stay where they are.
+    drawn = rows.join(F.broadcast(totals), "lang").where(F.col("draw") * F.col("total") < F.lit(float(rows_per_language << 30)))
 
     def count(batches):
         found: dict[str, np.ndarray] = {}

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from shelfmart.llm.languages import language_mix, learn_profiles, trigram_slots
 from shelfmart.llm.queries import document_languages
@@ -37,6 +38,13 @@ def test_texts_without_letters_are_undetermined(spark, sf001):
     assert no_documents(spark).select(language_mix(odd, "text", profiles)).count() == 0
 
 
+def test_too_many_languages_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("shelfmart.llm.languages.MAX_LANGUAGES", 2)
+    rows = spark.createDataFrame([(i, "text", str(i)) for i in range(3)], "doc_id long, text string, lang string")
+    with pytest.raises(ValueError, match="more than 2"):
+        learn_profiles(rows, "text", "lang", "doc_id")
+
+
 def test_trigrams_ignore_case_and_what_is_between_words():
     assert np.array_equal(trigram_slots("Ab, c!"), trigram_slots("\n ab   C"))
     assert len(trigram_slots("ab c")) == len([" ab", "ab ", "b c", " c "])
