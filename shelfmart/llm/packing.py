@@ -13,6 +13,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-# Words whose ids a task remembers before it starts afresh (some 200 MB).
-REMEMBERED_WORDS = 1_000_000
+# Words whose ids a task remembers (some 150 MB).  Beyond that it keeps the first ones:
+# frequent words turn up early.
+REMEMBERED_WORDS = 700_000
+KEPT_WORDS = 300_000
 
 # Marks that may follow a word and are always split from it.
 _TAIL = ".,!?&$#%*:;"
@@ -60,7 +63,8 @@ class WordEncoder:
         missing = {w for w in words if w not in self._known}
         if missing:
             if len(self._known) > REMEMBERED_WORDS:
-                self._known, missing = {"": b""}, {*words} - {""}
+                self._known = dict(islice(self._known.items(), KEPT_WORDS))
+                missing = {w for w in words if w not in self._known}
             self._learn(missing)
         return b"".join(map(self._known.__getitem__, words))
 

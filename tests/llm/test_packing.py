@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from shelfmart.llm import packing
 from shelfmart.llm.packing import WordEncoder, difference, pack_block, pack_documents
 from tests.llm.rows import no_documents, odd_documents
 
@@ -44,6 +45,14 @@ def test_word_by_word_encoding_is_the_tokenizers_own(texts):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == own.encode(text, add_special_tokens=False).ids
 
 
+def test_a_full_memory_changes_no_ids(monkeypatch, tokenizer):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 6)
+    monkeypatch.setattr(packing, "KEPT_WORDS", 3)
+    own, encoder = Tokenizer.from_file(tokenizer), WordEncoder(tokenizer)
+    for text in ["one two three.", "four five, one", "six seven eight nine", "one two! ten", "three. four"]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == own.encode(text, add_special_tokens=False).ids
+
+
 def test_every_token_lies_in_one_sequence(spark, tokenizer):
     docs = odd_documents(spark)
     own = Tokenizer.from_file(tokenizer)
