@@ -57,6 +57,13 @@ def _word_hashes(data: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray,
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)), starts
 
 
+def row_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """``batches`` in slices of at most ``rows``, whose shingles fit in little memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def text_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The hashed words of some texts at a time, with the bounds of each text's words.
     Null has none."""
