@@ -12,7 +12,6 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -35,13 +34,14 @@ _TAIL = ".,!?&$#%*:;"
 class WordEncoder:
     """Token ids of whole texts, as little-endian unsigned 32-bit integers.
 
-    For tokenizers that never join text across a space or line feed.  Such
-    texts can be encoded word by word, and a word's ids are remembered.
+    For tokenizers that lower-case texts and never join them across a space or line
+    feed.  Such texts can be encoded word by word, and a word's ids are remembered.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {"": b""}
 
     def _learn(self, words: set[str]) -> None:
@@ -51,8 +51,14 @@ class WordEncoder:
             # Latin-1 letters stay single letters in any case.
             if body and body != word and body[-1] < "Ā" and body[-1].isalpha():
                 parts[word] = (body, word[len(body):])
-        new = [w for w in {*(words - parts.keys()), *(x for pair in parts.values() for x in pair)}
-               if w not in self._known]
+        new = []
+        for word in {*(words - parts.keys()), *(x for pair in parts.values() for x in pair)}:
+            if word in self._known:
+                continue
+            if word.isascii() and word.isalpha():  # one word for the model, whatever the tokenizer splits by
+                self._known[word] = np.array([t.id for t in self._model.tokenize(word.lower())], "<u4").tobytes()
+            else:
+                new.append(word)
         for word, coded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self._known[word] = np.array(coded.ids, "<u4").tobytes()
         for word, (body, tail) in parts.items():
@@ -69,12 +75,6 @@ class WordEncoder:
         return b"".join(map(self._known.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(path: str) -> WordEncoder:
-    """One encoder for all tasks of a Python worker, so that they share its words."""
-    return WordEncoder(path)
-
-
 def difference(sizes: np.ndarray, windows: int) -> np.ndarray:
     """Deal ``sizes`` over ``windows`` by largest differencing: the window of each."""
     def alone(i: int) -> np.ndarray:
@@ -140,7 +140,7 @@ def pack_documents(docs: DataFrame, id_col: str, text_col: str, tokenizer: str,
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer)
+        encoder = WordEncoder(tokenizer)
         sequence = TaskContext.get().partitionId() << 33
         full, pieces = [], []
 
