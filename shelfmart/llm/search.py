@@ -1,11 +1,11 @@
 """Exact top-k search with BM25 over a sharded inverted index.
 
-Each shard indexes a run of documents.  Documents are numbered in blocks, and an
-index knows the largest weight of each term in each block.  As in block-max WAND, the
-sum of these over a query's terms bounds the score of any document of the block.
-Blocks are scored from the highest bound down, until the bound can't reach the k-th
-best score.  Weights come from statistics of the whole collection, so that the
-shards' results can be merged exactly.
+Each shard indexes a run of documents.  A query is a whole text, whose frequent words
+occur in most documents.  So their part of the scores is a product of matrices, in single
+precision, and rarer terms are added from their postings.  Documents that may be among
+the best within the rounding error are then scored in full precision, term by term.
+Weights come from statistics of the whole collection, so that the shards'
+results can be merged exactly.
 """
 
 from __future__ import annotations
@@ -24,11 +24,13 @@ K1, B = 1.2, 0.75
 
 # Limits of a shard: documents and postings.
 SHARD_DOCS, SHARD_POSTINGS = 1 << 14, 1 << 23
-BLOCK_DOCS = 64
 
-# Most queries sent to the shards at once, with at most QUERY_TERMS each.
-QUERY_BLOCK = 20_000
-QUERY_TERMS = 25
+# Terms in one of so many documents of a shard are common, up to a number that bounds the matrix.
+COMMON_EVERY, COMMON_TERMS = 20, 1 << 10
+
+# Most terms of queries sent to the shards at once, and queries scored at once.
+QUERY_BLOCK = 1 << 21
+QUERY_ROWS = 256
 
 _INDEX = ["ids", "lengths", "terms", "starts", "docs", "counts"]
 
@@ -76,12 +78,9 @@ def build_index(docs: DataFrame) -> DataFrame:
                            .mapInArrow(index, ", ".join(f"{name} binary" for name in _INDEX)), "search-index")
 
 
-def query_terms(queries: DataFrame, index: DataFrame, most: int) -> DataFrame:
-    """The terms that tell each query text apart: ``query_id``, ``term`` and ``weight``.
-
-    Of all terms of the whole text, the ``most`` with the highest product of count and
-    inverse document frequency are kept, as search engines do for "more like this".
-    """
+def query_terms(queries: DataFrame, index: DataFrame) -> DataFrame:
+    """All terms of each query text: ``query_id``, ``term`` and ``weight``, which is the
+    term's count in the text times its inverse document frequency."""
     def count_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for terms, starts in zip(batch.column(0), batch.column(1), strict=True):
@@ -103,64 +102,90 @@ def query_terms(queries: DataFrame, index: DataFrame, most: int) -> DataFrame:
     frequency = (index.select("terms", "starts").mapInArrow(count_shard, "term long, n long")
                       .groupBy("term").agg(F.sum("n").alias("n")))
     idf = F.log(1 + (F.lit(total) - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    weighted = used.join(frequency, "term").select("query_id", "term", (F.col("count") * idf).alias("weight"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("weight"), "term")
-    return weighted.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= most).drop("_rank")
+    return used.join(frequency, "term").select("query_id", "term", (F.col("count") * idf).alias("weight"))
+
+
+def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indexes of runs that begin at ``starts``, one run after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
 class ShardSearcher:
-    """One shard's index, with BM25 weights."""
+    """One shard's index: by term to find the best documents, by document to score them."""
 
     def __init__(self, arrays: list[bytes], mean_length: float):
         kinds = [np.int64, np.int64, np.int64, np.int64, np.int32, np.int32]
         self.ids, lengths, terms, self.starts, self.docs, counts = (
             np.frombuffer(a, kind) for a, kind in zip(arrays, kinds, strict=True))
         self.terms = terms.view(np.uint64)
-        damping = K1 * (1 - B + B * lengths / mean_length)
-        self.weights = counts * (K1 + 1) / (counts + damping[self.docs])
-        # Runs of a term's postings that lie in one block of documents.
-        blocks = self.docs // BLOCK_DOCS
-        edge = np.ones(len(blocks), bool)
-        edge[1:] = blocks[1:] != blocks[:-1]
-        edge[self.starts[:-1]] = True
-        self.runs = np.append(np.flatnonzero(edge), len(blocks))
-        self.run_blocks = blocks[self.runs[:-1]]
-        self.run_most = np.maximum.reduceat(self.weights, self.runs[:-1])
-        self.term_runs = np.searchsorted(self.runs, self.starts)
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int,
-               docs: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best documents of this shard and the given ones, ties by id, and their scores."""
-        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        known = self.terms[at] == terms
-        at, weights = at[known], weights[known]
-        if not len(at):
-            return docs, scores
-        spans = [np.arange(self.term_runs[t], self.term_runs[t + 1]) for t in at]
-        runs = np.concatenate(spans)
-        factor = np.repeat(weights, [len(s) for s in spans])
-        blocks, place = np.unique(self.run_blocks[runs], return_inverse=True)
-        bounds = np.bincount(place, self.run_most[runs] * factor)
-        order = np.argsort(-bounds, kind="stable")
-        turn = np.empty(len(order), np.int64)
-        turn[order] = np.arange(len(order))
-        turn = turn[place]
-        done, step = 0, k
-        while done < len(order):
-            # Sums of floats may differ in their last bits; a tie must not be missed.
-            if len(scores) == k and bounds[order[done]] < scores[-1] * (1 - 1e-9):
-                break
-            now = np.flatnonzero((turn >= done) & (turn < done + step))
-            first = self.runs[runs[now]]
-            size = self.runs[runs[now] + 1] - first
-            postings = np.repeat(first - np.concatenate(([0], np.cumsum(size)[:-1])), size) + np.arange(size.sum())
-            new, where = np.unique(self.docs[postings], return_inverse=True)
-            new_scores = np.bincount(where, self.weights[postings] * np.repeat(factor[now], size))
-            docs, scores = np.concatenate((docs, self.ids[new])), np.concatenate((scores, new_scores))
-            top = np.lexsort((docs, -scores))[:k]
-            docs, scores = docs[top], scores[top]
-            done, step = done + step, step * 2
-        return docs, scores
+        self.sizes = np.diff(self.starts)
+        self.damping = K1 * (1 - B + B * lengths / mean_length)
+        self.weights = counts * np.float32(K1 + 1) / (counts + self.damping.astype(np.float32)[self.docs])
+        self.weights = self.weights.astype(np.float32)
+
+        by_doc = np.argsort(self.docs, kind="stable")
+        self.doc_terms = np.repeat(np.arange(len(terms), dtype=np.int32), self.sizes)[by_doc]
+        self.doc_counts = counts[by_doc]
+        self.doc_sizes = np.bincount(self.docs, minlength=len(self.ids))
+        self.doc_starts = np.cumsum(self.doc_sizes) - self.doc_sizes
+
+        common = np.argsort(-self.sizes, kind="stable")[:COMMON_TERMS]
+        common = common[self.sizes[common] * COMMON_EVERY >= len(self.ids)]
+        self.common_rows = np.full(len(terms), -1, np.int32)
+        self.common_rows[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), len(self.ids)), np.float32)
+        for row, term in enumerate(common):
+            own = slice(self.starts[term], self.starts[term + 1])
+            self.common[row, self.docs[own]] = self.weights[own]
+        # More than the relative error of a sum of so many products, all of them positive.
+        self.slack = 4 * (len(common) + 8) * 2.0 ** -24
+        self.factors = np.zeros(len(terms))
+
+    def search(self, starts: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int,
+               best: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query the ``k`` best of this shard's documents and the given ones, ties by
+        id, and their scores.  A query's terms begin at its place in ``starts``."""
+        found = []
+        for first in range(0, len(best), QUERY_ROWS):
+            edges = starts[first:first + QUERY_ROWS + 1]
+            own = slice(edges[0], edges[-1])
+            at = np.minimum(np.searchsorted(self.terms, terms[own]), len(self.terms) - 1)
+            known = self.terms[at] == terms[own]
+            at, factors = at[known], weights[own][known]
+            query = np.repeat(np.arange(len(edges) - 1), np.diff(edges))[known]
+            rows = self.common_rows[at]
+            common = rows >= 0
+            asked = np.zeros((len(edges) - 1, len(self.common)), np.float32)
+            asked[query[common], rows[common]] = factors[common]
+            scores = asked @ self.common
+            bounds = np.searchsorted(query, np.arange(len(edges)))
+            for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+                rare = ~common[a:b]
+                found.append(self._best(scores[i], at[a:b], factors[a:b], rare, k, *best[first + i]))
+        return found
+
+    def _best(self, scores: np.ndarray, at: np.ndarray, factors: np.ndarray, rare: np.ndarray, k: int,
+              docs: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add the ``rare`` terms to one query's ``scores``, and merge its best documents with the given ones."""
+        sizes = self.sizes[at[rare]]
+        places = _places(self.starts[at[rare]], sizes)
+        scores = scores + np.bincount(self.docs[places], self.weights[places] * np.repeat(factors[rare], sizes), len(self.ids))
+        near = np.flatnonzero(scores > (known[-1] * (1 - self.slack) if len(known) == k else 0))
+        if len(near) > k:
+            least = np.partition(scores[near], -k)[-k]
+            near = near[scores[near] >= least * (1 - self.slack)]
+        if not len(near):
+            return docs, known
+        sizes = self.doc_sizes[near]
+        places = _places(self.doc_starts[near], sizes)
+        counts = self.doc_counts[places]
+        self.factors[at] = factors
+        parts = self.factors[self.doc_terms[places]] * counts * (K1 + 1) / (counts + np.repeat(self.damping[near], sizes))
+        self.factors[at] = 0
+        docs = np.concatenate((docs, self.ids[near]))
+        known = np.concatenate((known, np.bincount(np.repeat(np.arange(len(near)), sizes), parts)))
+        top = np.lexsort((docs, -known))[:k]
+        return docs[top], known[top]
 
 
 def _mean_length(index: DataFrame) -> float:
@@ -180,7 +205,7 @@ def _search_block(index: DataFrame, asked: pa.Table, mean_length: float, k: int)
     ids = asked["query_id"].to_numpy()
     starts = np.append(np.flatnonzero(np.diff(ids, prepend=ids[0] - 1)), len(ids))
     queries = index.sparkSession.sparkContext.broadcast(
-        (ids, starts, asked["term"].to_numpy().view(np.uint64), asked["weight"].to_numpy()))
+        (ids[starts[:-1]], starts, asked["term"].to_numpy().view(np.uint64), asked["weight"].to_numpy()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, starts, terms, weights = queries.value
@@ -189,35 +214,35 @@ def _search_block(index: DataFrame, asked: pa.Table, mean_length: float, k: int)
         for batch in batches:
             for row in range(batch.num_rows):
                 shard = ShardSearcher([c[row].as_py() for c in batch.columns], mean_length)
-                best = [shard.search(terms[a:b], weights[a:b], k, *found)
-                        for a, b, found in zip(starts[:-1], starts[1:], best, strict=True)]
+                best = shard.search(starts, terms, weights, k, best)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(ids[starts[:-1]], [len(docs) for docs, _ in best])),
+            [pa.array(np.repeat(ids, [len(docs) for docs, _ in best])),
              pa.array(np.concatenate([docs for docs, _ in best])), pa.array(np.concatenate([s for _, s in best]))],
             names=["query_id", "doc_id", "score"])
 
     return index.select(*_INDEX).mapInArrow(run, "query_id long, doc_id long, score double")
 
 
-def search(docs: DataFrame, queries: DataFrame, id_col: str, text_col: str, k: int = 10,
-           terms_per_query: int = QUERY_TERMS) -> DataFrame:
+def search(docs: DataFrame, queries: DataFrame, id_col: str, text_col: str, k: int = 10) -> DataFrame:
     """The ``k`` documents most like each query text: ``query_id``, ``rank``, ``doc_id``, ``score``.
 
     ``id_col`` and ``text_col`` name the same columns of both tables; ids are integers.
     A document that is also a query finds itself.  Ties go to the smaller id.  Null
-    ids and texts without a word are neither found nor asked for.  See
-    :func:`query_terms` for how a text becomes a query.  Queries go to the shards in
-    blocks of bounded size.
+    ids and texts without a word are neither found nor asked for.  Every term of a query
+    text counts, as often as it occurs there.  Queries go to the shards in blocks of
+    bounded size.
     """
     spark = docs.sparkSession
     docs, queries = (x.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) for x in (docs, queries))
     index = build_index(docs)
     mean_length = _mean_length(index)
-    asked = materialize(query_terms(queries, index, terms_per_query), "search-queries")
-    blocks = -(-asked.select("query_id").distinct().count() // QUERY_BLOCK)
+    asked = materialize(query_terms(queries, index), "search-queries")
+    blocks = -(-asked.count() // QUERY_BLOCK)
     found = spark.createDataFrame([], "query_id long, doc_id long, score double")
     for block in range(blocks):
         part = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).sort("query_id", "term").toArrow()
+        if not part.num_rows:
+            continue
         found = found.union(_search_block(index, part, mean_length, k))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return (found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)

@@ -12,7 +12,7 @@ def words(text):
     return re.findall(r"[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
-def expected_scores(docs: dict, queries: dict, most: int) -> dict:
+def expected_scores(docs: dict, queries: dict) -> dict:
     """BM25 of every document for every query, without an index."""
     docs = {i: Counter(words(t)) for i, t in docs.items() if words(t)}
     frequency = Counter(w for d in docs.values() for w in d)
@@ -21,23 +21,23 @@ def expected_scores(docs: dict, queries: dict, most: int) -> dict:
     scores = {}
     for query, text in queries.items():
         weight = {w: n * idf[w] for w, n in Counter(words(text)).items()}
-        assert len(weight) <= most
         scores[query] = {i: sum(weight[w] * d[w] * 2.2 / (d[w] + 1.2 * (0.25 + 0.75 * d.total() / mean)) for w in weight if w in d)
                          for i, d in docs.items() if any(w in d for w in weight)}
     return scores
 
 
-@pytest.mark.parametrize("shard_docs", [16, 1 << 14])
-def test_search_matches_scoring_every_document(spark, monkeypatch, shard_docs):
+@pytest.mark.parametrize(("shard_docs", "common_terms"), [(16, 8), (1 << 14, 1 << 10)])
+def test_search_matches_scoring_every_document(spark, monkeypatch, shard_docs, common_terms):
     monkeypatch.setattr(engine, "SHARD_DOCS", shard_docs)
-    monkeypatch.setattr(engine, "BLOCK_DOCS", 4)
-    monkeypatch.setattr(engine, "QUERY_BLOCK", 9)
+    monkeypatch.setattr(engine, "COMMON_TERMS", common_terms)
+    monkeypatch.setattr(engine, "QUERY_BLOCK", 900)
+    monkeypatch.setattr(engine, "QUERY_ROWS", 4)
     docs = odd_documents(spark)
     queries = docs.where("doc_id % 4 = 0")
     texts = {r.doc_id: r.text for r in docs.collect()}
-    scores = expected_scores(texts, {r.doc_id: r.text for r in queries.collect() if words(r.text)}, 10_000)
+    scores = expected_scores(texts, {r.doc_id: r.text for r in queries.collect() if words(r.text)})
     found = defaultdict(list)
-    for r in sorted(engine.search(docs.repartition(2), queries, "doc_id", "text", 5, terms_per_query=10_000).collect()):
+    for r in sorted(engine.search(docs.repartition(2), queries, "doc_id", "text", 5).collect()):
         found[r.query_id].append((r["rank"], r.doc_id, r.score))
     assert found.keys() == scores.keys()
     for query, rows in found.items():
