@@ -35,3 +35,82 @@ def test_any_table(spark):
     docs = odd_documents(spark)
     assert scan_licences(docs, "doc_id", "text").count() == docs.count()
     assert scan_licences(no_documents(spark), "doc_id", "text").count() == 0
+
+
+APACHE_HEADER = """#!/bin/sh
+# Copyright 2020 Some Author
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License.
+"""
+MIT_TEXT = """MIT License
+
+Copyright (c) 2020 Some Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
+"""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+    (1) Redistributions of source code must retain the above copyright
+    notice, this list of conditions and the following disclaimer.
+
+    (2) Redistributions in binary form must reproduce the above copyright
+    notice, this list of conditions and the following disclaimer in
+    the documentation and/or other materials provided with the
+    distribution.
+
+    (3) Neither the name of Some Company Inc. nor the names of its
+    contributors may be used to endorse or promote products derived from
+    this software without specific prior written permission.
+"""
+LGPL_HEADER = """dnl Some Library is free software; you can redistribute it and/or
+dnl modify it under the terms of the GNU Lesser General Public
+dnl License as published by the Free Software Foundation; either
+dnl version 2.1 of the License, or (at your option) any later version.
+dnl
+dnl This library is distributed in the hope that it will be useful,
+"""
+KERNEL_HEADER = """/*
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License version 2 as
+ * published by the Free Software Foundation.
+ */
+"""
+
+
+def test_headers_and_texts_as_they_are_used(spark):
+    one_line = [" ".join(t.replace("#", " ").split()) for t in (APACHE_HEADER, MIT_TEXT, BSD_TEXT)]
+    assert found(spark, [APACHE_HEADER, MIT_TEXT, BSD_TEXT, *one_line, LGPL_HEADER, KERNEL_HEADER]) == [
+        [("Apache-2.0", "file header")], [("MIT", "full text")], [("BSD-3-Clause", "full text")]] * 2 + [
+        [("LGPL-2.1-or-later", "file header")], [("GPL-2.0-only", "file header")]]
+
+
+def test_names_and_tags(spark):
+    assert found(spark, [
+        "Distributed under the MIT License.", "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.",
+        "License: BSD-3-Clause", "It is released under the terms of the GNU AGPLv3.", "Licensed under the GPL v2 or later.",
+        "// SPDX-License-Identifier: (GPL-2.0+ OR MIT) */\n", "<!-- SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note -->",
+    ]) == [[("MIT", "named")], [("MIT", "named")], [("BSD-3-Clause", "named")], [("AGPL-3.0-only", "named")], [("GPL-2.0-or-later", "named")],
+           [("GPL-2.0-or-later", "tag"), ("MIT", "tag")], [("GPL-2.0-only", "tag")]]
