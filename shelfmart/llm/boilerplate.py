@@ -3,6 +3,11 @@
 A menu or a footer is frequent on its own site, not in the whole crawl.  So lines
 are counted per host: the pages of a host that hold a line, divided by the pages of
 that host.
+
+Large sites have sections with menus of their own, and footers and ads that take
+turns, so each of these lines is on a small share of the pages.  The share from which
+a line is boilerplate is therefore low, one page in 500.  On small sites that would be
+a single page; there the least number of pages decides.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfmart.session import materialize
 
 # Share of a host's pages from which a line is boilerplate, and the pages it must be on.
-MAX_RATIO = 0.1
+MAX_RATIO = 0.002
 LEAST_PAGES = 3
 
 _UNSEEN = r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->"

@@ -26,3 +26,11 @@ def test_visible_lines_and_hosts(spark):
     rows = table.select(html_lines(F.col("html")).alias("lines"), host(F.col("url")).alias("host")).collect()
     assert rows[0].lines == ["T & U", "one", "two more", "a b", "<c>"] and rows[0].host == "www.site.example"
     assert [(r.lines, r.host) for r in rows[1:]] == [([], None), ([], None)]
+
+
+def test_sections_and_rotating_footers_of_a_large_site(spark):
+    rows = [(i, "large.example", [f"menu {i % 40}", f"own {i}", f"twice {i // 2}", f"footer {i % 60}"]) for i in range(1200)]
+    pages = spark.createDataFrame(rows, "page_id long, host string, lines array<string>")
+    for r in drop_site_boilerplate(pages, "page_id", "host", "lines").collect():
+        assert r.dropped == [f"menu {r.page_id % 40}", f"footer {r.page_id % 60}"]
+        assert r.lines == [f"own {r.page_id}", f"twice {r.page_id // 2}"]
