@@ -18,10 +18,19 @@ from shelfmart.llm.packing import pack_documents
 from shelfmart.session import materialize
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id``, or null, is among ``ids``."""
-    kept = ids.select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row in ``_row``, written so that every reader sees the same."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    """The numbered ``rows`` with a unique ``_key``, in the order of their ids, null last."""
+    return rows.select("text", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("_key"))
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered ``rows`` whose ``_key`` is in ``kept``."""
+    return rows.join(kept.select("_key._row"), "_row", "left_semi").drop("_row")
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,20 +41,23 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of the documents with equal texts."""
-    return _with_ids(docs, find_copies(docs, "doc_id", "text").where("kept"))
+    rows = _numbered(docs)
+    return _only(rows, find_copies(_keyed(rows), "_key", "text").where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of similar ones."""
-    return _with_ids(docs, jaccard_groups(docs, "doc_id", "text").where("doc_id <=> component_id"))
+    rows = _numbered(docs)
+    return _only(rows, jaccard_groups(_keyed(rows), "_key", "text").where("_key = component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the words."""
-    times = (mix_sources(docs, "doc_id", "text", "source").where("times > 0")
-             .select(F.col("doc_id").alias("_mixed_id"), F.col("times").alias("_times")))
-    repeated = docs.join(times, docs["doc_id"].eqNullSafe(times["_mixed_id"]))
-    return repeated.select(*[repeated[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "_times")).alias("_turn")).drop("_turn")
+    rows = _numbered(docs)
+    times = (mix_sources(rows, "_row", "text", "source", draw_col="doc_id").where("times > 0")
+             .select("_row", F.col("times").alias("_times")))
+    return (rows.join(times, "_row")
+                .select(*docs.columns, F.explode(F.sequence(F.lit(1), "_times")).alias("_turn")).drop("_turn"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -94,16 +94,18 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
 
 
 def mix_sources(docs: DataFrame, id_col: str, text_col: str, source_col: str,
-                weights: tuple[float, ...] = (1, 2, 3), max_repeats: int = 3, seed: int = 0) -> DataFrame:
+                weights: tuple[float, ...] = (1, 2, 3), max_repeats: int = 3, seed: int = 0,
+                draw_col: str | None = None) -> DataFrame:
     """How often each document goes into the mix.
 
     Returns one row per input row: ``id_col``, ``source``, ``size`` in words,
     ``source_size``, ``target`` (see :func:`source_targets`) and ``times``, from 0
     to ``max_repeats``.  Documents without words are never taken.  Reruns over the
     same rows with the same seed agree; rows that repeat an id in one source with
-    one length can swap places.
+    one length can swap places.  The draw goes by ``draw_col``, or else by ``id_col``.
     """
     narrow = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                         F.xxhash64(F.lit(seed), F.col(draw_col or id_col)).alias("_draw"),
                          word_count(F.col(text_col)).alias("size"))
     narrow = materialize(narrow, "mix-sizes")
     lengths = materialize(narrow.groupBy("source", "size").agg(F.count(F.lit(1)).alias("count")), "mix-lengths")
@@ -129,8 +131,7 @@ def mix_sources(docs: DataFrame, id_col: str, text_col: str, source_col: str,
     plan = materialize(plan, "mix-plan")
     # Seeded order within each (source, length); the first `extra` get one more pass.
     ranked = narrow.join(targets, same_source).select(
-        "id", targets["source"], "source_rank", "source_size", "target", "size",
-        F.xxhash64(F.lit(seed), "id").alias("_draw"))
+        "id", targets["source"], "source_rank", "source_size", "target", "size", "_draw")
     numbered = materialize(sequence_numbers(ranked, ["source_rank", "size", "_draw", "id"], "_place"), "mix-order")
     firsts = numbered.groupBy("source_rank", "size").agg(F.min("_place").alias("_first"))
     plan = materialize(plan.join(firsts, ["source_rank", "size"]), "mix-places")
