@@ -13,10 +13,13 @@ from shelfmart.llm.exact_dedup import find_copies
 from shelfmart.llm.jaccard import jaccard_groups
 from shelfmart.llm.languages import language_mix, learn_profiles
 from shelfmart.llm.licences import scan_licences
+from shelfmart.llm.manifest import follow, merkle_proofs, record_hash
 from shelfmart.llm.mixing import mix_sources
 from shelfmart.llm.packing import pack_documents
+from shelfmart.llm.repeats import drop_repeats
 from shelfmart.llm.search import search
 from shelfmart.llm.sharding import assign_shards
+from shelfmart.llm.term_scan import scan_search
 from shelfmart.llm.warc import mark_revisits, normalise_archives, read_archives, write_archives
 from shelfmart.session import new_run_dir
 
@@ -37,6 +40,10 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/pages.parquet")
 
 
+def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
+
+
 def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
@@ -115,3 +122,35 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_archives(normalise_archives(archives, received, seekable), seekable)
     return records.select(F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           F.col("refers_to").cast("long").alias("refers_to"), F.col("uri").alias("url"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 35 words that occur more than once."""
+    return drop_repeats(documents(spark, data_dir), "doc_id", "text").select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+# One in so many documents is checked with a changed value.
+CHANGED_EVERY = 7
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proof for every document that it belongs to the dataset, and its check against a
+    copy in which some documents have changed."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.crc32(F.col("doc_id").cast("string")) % CHANGED_EVERY == 0
+    count = F.when(changed, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaves = documents(spark, data_dir).select(
+        "doc_id", "lang", record_hash(*fields).alias("leaf"),
+        record_hash(*[count if c == "n_chars" else c for c in fields]).alias("copy"))
+    proofs = merkle_proofs(leaves, "doc_id", "lang", "leaf")
+    siblings = F.array_join(F.transform("path", lambda step: F.concat(step["before"], step["after"])), "")
+    return proofs.select(
+        "row.doc_id", "row.leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        follow(F.col("row.copy"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that share most with each benchmark item."""
+    return scan_search(documents(spark, data_dir), "doc_id", "text", benchmark(spark, data_dir), "item_id", "text")
