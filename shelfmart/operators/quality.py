@@ -108,3 +108,22 @@ def check_references(fact: DataFrame, targets: dict[str, DataFrame]) -> DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def fact_problems(fact: DataFrame, targets: dict[str, DataFrame],
+                  measures: tuple[str, ...] = ("quantity", "item_price", "total_amount", "profit")) -> DataFrame:
+    """What keeps a loaded fact from being published: ``problem``, ``column_name`` and ``rows``.
+
+    Measures that are null or negative, staging ids that occur twice, and foreign keys that are
+    null or point at no row of their dimension in ``targets``.  A sound fact has no row here.
+    """
+    counts = fact.agg(*[F.count_if(F.col(c).isNull()).alias(f"null {c}") for c in (*measures, *targets)],
+                      *[F.count_if(F.col(c) < 0).alias(f"negative {c}") for c in measures])
+    values = counts.unpivot([], counts.columns, "name", "rows").select(
+        F.split_part("name", F.lit(" "), F.lit(1)).alias("problem"),
+        F.split_part("name", F.lit(" "), F.lit(2)).alias("column_name"), "rows")
+    repeated = duplicate_keys(fact, "fact_sales", "source_id").agg(
+        F.lit("repeated").alias("problem"), F.lit("source_id").alias("column_name"), F.count(F.lit(1)).alias("rows"))
+    dangling = check_references(fact, targets).groupBy(F.lit("unknown").alias("problem"), F.col("key_column").alias("column_name")) \
+                                              .agg(F.count(F.lit(1)).alias("rows"))
+    return values.union(repeated).union(dangling).where("rows > 0")

@@ -140,37 +140,75 @@ def cache_misses(spark: SparkSession, data_dir: str) -> DataFrame:
                             title_lookup_results(spark, data_dir))
 
 
+def answer_titles(keys: DataFrame, transport, store: str) -> DataFrame:
+    """The fifteen lookup columns of every key, asking only for keys that ``store`` lacks.
+
+    ``store`` names a table of answers that outlives the run.  Definite answers, hits and
+    misses, are added to it; a failed lookup gets no-hit values now and is asked for again next time.
+    """
+    spark = keys.sparkSession
+    run = new_run_dir(spark, "title-answers")
+    answer = T.StructType([T.StructField("lookup_key", T.StringType()), T.StructField("attempts", T.IntegerType()),
+                           T.StructField("outcome", T.StringType()), T.StructField("body", T.StringType())])
+    if not path_exists(spark, f"{store}/_SUCCESS"):
+        spark.createDataFrame([], answer).write.mode("append").parquet(store)
+    stored = spark.read.schema(answer).parquet(store)
+    missing = materialize(keys.select("lookup_key").join(stored, "lookup_key", "left_anti"), "title-misses")
+    if missing.isEmpty():
+        return title_answers(keys, stored)
+    enr.fetch_titles(missing, transport, f"{run}/replies").write.parquet(f"{run}/fetched")
+    fetched = spark.read.schema(answer).parquet(f"{run}/fetched")
+    fetched.where("outcome <> 'failed'").write.mode("append").parquet(store)
+    return title_answers(keys, spark.read.schema(answer).parquet(store).union(fetched.where("outcome = 'failed'")))
+
+
+def title_answers(keys: DataFrame, answers: DataFrame) -> DataFrame:
+    """The lookup columns of the ``answers`` to ``keys``, written once."""
+    return materialize(enr.title_results(answers.join(keys.select("lookup_key"), "lookup_key", "left_semi")), "title-results")
+
+
+def answer_volumes(keys: DataFrame, titles: DataFrame, transport, cache: str, run: str, batch_keys: int = 50_000) -> None:
+    """Ask for every key that the volume cache at ``cache`` lacks, and add the definite answers to it.
+
+    Missing titles are written once, divided into batches of about ``batch_keys``.  Each
+    batch reads its own titles only and appends its answers before the next one starts, so
+    that a run after a stop asks for the rest.  Replies and outcomes go below ``run``.
+    """
+    spark = keys.sparkSession
+    misses = materialize(enr.cache_misses(keys, spark.read.parquet(cache), titles), "volume-misses")
+    batches = max(1, math.ceil(misses.count() / batch_keys))
+    (misses.withColumn("batch", F.pmod(F.xxhash64("lookup_key"), F.lit(batches)).cast("int"))
+           .write.partitionBy("batch").parquet(f"{run}/misses"))
+    with_batch = T.StructType([*misses.schema.fields, T.StructField("batch", T.IntegerType())])
+    stored_misses = spark.read.schema(with_batch).parquet(f"{run}/misses")
+    for b in range(batches):
+        part = stored_misses.where(F.col("batch") == b).drop("batch")
+        cascade = enr.fetch_cascade(part, transport, f"{run}/replies/batch={b}")
+        cascade.write.parquet(f"{run}/cascade/batch={b}")
+        stored = spark.read.parquet(f"{run}/cascade/batch={b}")
+        enr.new_cache_entries(stored).write.mode("append").parquet(cache)
+
+
+def open_volume_cache(spark: SparkSession, data_dir: str, cache: str) -> None:
+    """Start the cache at ``cache`` with the earlier lookups in ``data_dir``, unless it exists."""
+    if not path_exists(spark, f"{cache}/_SUCCESS"):
+        tables.volume_cache(spark, data_dir).write.mode("append").parquet(cache)
+
+
 def volume_lookup_run(spark: SparkSession, data_dir: str, batch_keys: int = 50_000,
                       cache_path: str | None = None) -> tuple[str, str]:
     """Bring the volume cache up to date for all staging titles.
 
     ``cache_path`` names a cache that outlives the run; by default the run has its own.
     A new cache starts with the earlier lookups in ``data_dir``, or empty if there are
-    none.  Titles that the cache lacks are written once, divided into batches of about
-    ``batch_keys``.  Each batch reads its own titles only and appends its definite answers
-    before the next one starts, so that a run after a stop asks for the rest.  Returns the
-    run's folder and the cache's.
+    none.  Returns the run's folder and the cache's.
     """
     def build():
         run = new_run_dir(spark, "volume-lookup")
         cache = cache_path or f"{run}/cache"
-        if not path_exists(spark, f"{cache}/_SUCCESS"):
-            tables.volume_cache(spark, data_dir).write.mode("append").parquet(cache)
-        keys = enr.lookup_keys(_stage(spark, data_dir))
-        misses = materialize(enr.cache_misses(keys, spark.read.parquet(cache), title_lookup_results(spark, data_dir)),
-                             "volume-misses")
-        batches = max(1, math.ceil(misses.count() / batch_keys))
-        (misses.withColumn("batch", F.pmod(F.xxhash64("lookup_key"), F.lit(batches)).cast("int"))
-               .write.partitionBy("batch").parquet(f"{run}/misses"))
-        with_batch = T.StructType([*misses.schema.fields, T.StructField("batch", T.IntegerType())])
-        stored_misses = spark.read.schema(with_batch).parquet(f"{run}/misses")
-        transport = RecordedVolumeSearch(tables.volume_replies(spark, data_dir), keep=True)
-        for b in range(batches):
-            part = stored_misses.where(F.col("batch") == b).drop("batch")
-            cascade = enr.fetch_cascade(part, transport, f"{run}/replies/batch={b}")
-            cascade.write.parquet(f"{run}/cascade/batch={b}")
-            stored = spark.read.parquet(f"{run}/cascade/batch={b}")
-            enr.new_cache_entries(stored).write.mode("append").parquet(cache)
+        open_volume_cache(spark, data_dir, cache)
+        answer_volumes(enr.lookup_keys(_stage(spark, data_dir)), title_lookup_results(spark, data_dir),
+                       RecordedVolumeSearch(tables.volume_replies(spark, data_dir), keep=True), cache, run, batch_keys)
         return run, cache
 
     return common.remember(spark, data_dir, "volume-lookup", build, batch_keys=batch_keys, cache_path=cache_path)

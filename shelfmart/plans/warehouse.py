@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.operators import dimensions as dims
 from shelfmart.operators.facts import fact_sales
+from shelfmart.operators.quality import fact_problems
 from shelfmart.operators.reports import verify_load
 from shelfmart.operators.staging import (CALENDAR_END, CALENDAR_START, accepted_lines,
                                          pending_lines, reject_rows, stage_sales)
@@ -156,13 +158,25 @@ def check_load(wh: Warehouse) -> DataFrame:
     return wh.table("load_checks")
 
 
+def check_fact(wh: Warehouse) -> None:
+    """Stop with an error if the loaded fact has broken measures, repeated lines or dangling keys."""
+    targets = {"book_id": "dim_book", "customer_id": "dim_customer", "category_id": "dim_category",
+               "location_id": "dim_location", "date_id": "dim_date"}
+    problems = fact_problems(fact(wh), {key: wh.table(name) for key, name in targets.items()}).collect()
+    if problems:
+        raise RuntimeError("the loaded fact has " + ", ".join(
+            f"{p['problem']} {p['column_name']} ({p['rows']} rows)" for p in problems))
+
+
 def full_refresh(spark: SparkSession, staging: DataFrame, ranges: DataFrame, root: str,
                  lookups: DataFrame | None = None,
                  calendar_start: dt.date = CALENDAR_START,
-                 calendar_end: dt.date = CALENDAR_END) -> Warehouse:
+                 calendar_end: dt.date = CALENDAR_END,
+                 check: Callable[[Warehouse], None] | None = None) -> Warehouse:
     """Build a complete warehouse version below ``root`` and publish it.
 
-    ``lookups`` (title-keyed ``api_*`` columns) enriches the book dimension.
+    ``lookups`` (title-keyed ``api_*`` columns) enriches the book dimension.  ``check`` sees the
+    version before it is published and keeps it back by raising an error.
     """
     wh = Warehouse(spark, new_version(root), calendar_start, calendar_end,
                    dt.datetime.now().replace(microsecond=0))
@@ -172,6 +186,8 @@ def full_refresh(spark: SparkSession, staging: DataFrame, ranges: DataFrame, roo
     run_together([lambda: write_fact(wh, wh.accepted()),
                   lambda: _write(taken, wh.table_path("load_log"))])
     check_load(wh)
+    if check:
+        check(wh)
     publish(spark, root, wh.path)
     return wh
 

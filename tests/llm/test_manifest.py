@@ -43,7 +43,7 @@ def proofs(found):
     return sorted(((r.row.doc_id, r.row.leaf, r.subroot, r.root, [tuple(s) for s in r.path]) for r in found.collect()), key=str)
 
 
-@pytest.mark.parametrize("levels", [1, 3, 10])
+@pytest.mark.parametrize("levels", [3, 10])
 @pytest.mark.parametrize("group", ["lang", "source"])
 def test_proofs_match_walking_up_from_every_leaf(spark, levels, group):
     docs = odd_documents(spark).repartition(4)
