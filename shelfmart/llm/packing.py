@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import islice
 
 import numpy as np
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # Words whose ids a task remembers (some 150 MB).  Beyond that it keeps the first ones:
 # frequent words turn up early.
@@ -30,6 +33,10 @@ KEPT_WORDS = 300_000
 # Marks that may follow a word and are always split from it.
 _TAIL = ".,!?&$#%*:;"
 
+# Accented Latin letters as a byte-level model spells their UTF-8 bytes.
+_BYTE_LEVEL = ByteLevel(add_prefix_space=False, use_regex=False)
+_LETTER_BYTES = {i: _BYTE_LEVEL.pre_tokenize_str(chr(i))[0][0] for i in range(0xA0, 0x100)}
+
 
 class WordEncoder:
     """Token ids of whole texts, as little-endian unsigned 32-bit integers.
@@ -42,6 +49,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {"": b""}
 
     def _learn(self, words: set[str]) -> None:
@@ -55,8 +63,9 @@ class WordEncoder:
         for word in {*(words - parts.keys()), *(x for pair in parts.values() for x in pair)}:
             if word in self._known:
                 continue
-            if word.isascii() and word.isalpha():  # one word for the model, whatever the tokenizer splits by
-                self._known[word] = np.array([t.id for t in self._model.tokenize(word.lower())], "<u4").tobytes()
+            if word.isalpha() and (word.isascii() or max(word) < "Ā"):  # one word for the model, whatever the tokenizer splits by
+                pieces = self._model.tokenize(word.lower().translate(_LETTER_BYTES))
+                self._known[word] = array("I", [piece.id for piece in pieces]).tobytes()
             else:
                 new.append(word)
         for word, coded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
@@ -65,6 +74,11 @@ class WordEncoder:
             self._known[word] = self._known[body] + self._known[tail]
 
     def encode(self, text: str) -> bytes:
+        with suppress(UnicodeEncodeError):  # a wider text is lower-cased by the tokenizer, by its own rules
+            text.encode("latin-1")
+            lowered = text.lower()
+            # In lower case a text may spell a special token that it doesn't hold.
+            text = text if any(token in lowered for token in self._special) else lowered
         words = text.replace("\n", " ").split(" ")
         missing = {w for w in words if w not in self._known}
         if missing:

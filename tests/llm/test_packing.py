@@ -41,7 +41,7 @@ def both_encoders():
 @given(st.lists(st.text(st.sampled_from("aZéßİΣς'sd1 \n\t\x85\xa0\x1c.,!?&|<>́가"), max_size=30), max_size=4))
 def test_word_by_word_encoding_is_the_tokenizers_own(texts):
     own, encoder = both_encoders()
-    for text in [*texts, "<|endoftext|>, a<|endoftext|>."]:
+    for text in [*texts, "<|endoftext|>, a<|endoftext|>.", "A <|ENDOFTEXT|> Ñ", "ª µ ÿ Ñandú ÷É é."]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == own.encode(text, add_special_tokens=False).ids
 
 
