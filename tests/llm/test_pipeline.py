@@ -39,3 +39,10 @@ def test_rows_that_share_an_id_or_have_none(spark):
     words = [{r.source: r.n for r in stages["source mix"](spark, d, "").groupBy("source").agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()}
              for d in (docs, named)]
     assert words[0] == words[1]
+
+
+def test_documents_without_any_label_stay(spark):
+    docs = odd_documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_languages(spark, docs, "")
+    with_letters = [r.doc_id for r in docs.collect() if any(c.isalpha() for c in r.text or "")]
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(with_letters)
