@@ -34,8 +34,13 @@ def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any language."""
-    found = language_mix(docs, "text", queries.document_language_profiles(docs))
+    """Drop documents without text in any language.
+
+    Without labelled documents to learn from, those without a letter."""
+    profiles = queries.document_language_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_mix(docs, "text", profiles)
     return docs.where(found["lang_pred"] != UNDETERMINED)
 
 
