@@ -78,16 +78,21 @@ def apply_vocabularies(rows: DataFrame, vocab: dict[str, DataFrame],
     return out
 
 
-def profit_features(encoded: DataFrame) -> DataFrame:
-    """The nine model features, also as the array ``features``."""
+def sale_features(rows: DataFrame) -> DataFrame:
+    """Add what a line's ``month`` and ``quantity`` say: the month's place in the year as
+    sine and cosine, the logarithm of the quantity, and whether it is a bulk order."""
     month_angle = F.lit(2 * math.pi) * F.col("month") / F.lit(12)
-    out = encoded.withColumns({
+    return rows.withColumns({
         "quantity_log": F.log1p(F.col("quantity").cast("double")),
         "is_bulk_order": (F.col("quantity") >= 3).cast("int"),
         "month_sin": F.sin(month_angle),
         "month_cos": F.cos(month_angle),
     })
-    return out.withColumn("features", F.array(*[F.col(c).cast("double") for c in FEATURES]))
+
+
+def profit_features(encoded: DataFrame) -> DataFrame:
+    """The nine model features, also as the array ``features``."""
+    return sale_features(encoded).withColumn("features", F.array(*[F.col(c).cast("double") for c in FEATURES]))
 
 
 def class_quotas(class_counts: dict[int, int], test_size: float) -> dict[int, int]:
@@ -146,8 +151,9 @@ FULL_LENGTH = 300
 
 def book_features(rows: DataFrame, length_edges: tuple = LENGTH_EDGES, rating_edges: tuple = RATING_EDGES,
                   new_release_age: int = NEW_RELEASE_AGE, recent_age: int = RECENT_AGE,
-                  classic_age: int = CLASSIC_AGE) -> DataFrame:
+                  classic_age: int = CLASSIC_AGE, keep: tuple = ("source_id",)) -> DataFrame:
     """Features of a book's age, length, rating and price, a row per row of ``rows``.
+    The columns ``keep`` stay beside them.
 
     Logarithms are ``ln(1 + x)``; tiers count the edges at or below a value.  The quality
     score is the rating, weighted from one half for no pages to one for ``FULL_LENGTH`` pages or
@@ -167,7 +173,7 @@ def book_features(rows: DataFrame, length_edges: tuple = LENGTH_EDGES, rating_ed
     code, age = F.col("category_encoded").cast("double"), F.col("book_age")
     quality = F.col("rating_clean") * (F.lit(0.5) + pages / 2)
     return rows.select(
-        "source_id", log("pages_clean").alias("page_count_log"), tier("pages_clean", length_edges).alias("length_tier"),
+        *keep, log("pages_clean").alias("page_count_log"), tier("pages_clean", length_edges).alias("length_tier"),
         tier("rating_clean", rating_edges).alias("rating_tier"), quality.alias("quality_score"),
         log("book_age").alias("book_age_log"), (age <= new_release_age).cast("int").alias("is_new_release"),
         (age <= recent_age).cast("int").alias("is_recent"), (age >= classic_age).cast("int").alias("is_classic"),

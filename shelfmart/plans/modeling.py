@@ -250,7 +250,7 @@ def enriched_features_run(spark: SparkSession, data_dir: str, as_of_year: int =
                                                        F.col("category_name").alias("category")),
                       "category_id")
                 .join(volumes, "source_id", "left")
-                .select("source_id", "book_age", "has_api_data", "category",
+                .select("source_id", "purchase_date", "book_age", "has_api_data", "category",
                         F.col("item_price").cast("double").alias("item_price"), "quantity",
                         F.col("profit").cast("double").alias("profit"),
                         F.when(F.col("google_rating") > 0, F.col("google_rating")).alias("_rating"),
@@ -264,18 +264,18 @@ def enriched_features_run(spark: SparkSession, data_dir: str, as_of_year: int =
         vocab["category"].write.parquet(f"{run}/vocab/category")
         vocab = {"category": spark.read.parquet(f"{run}/vocab/category")}
         out = fx.apply_vocabularies(rows, vocab).select(
-            "source_id", "book_age", "has_api_data",
+            "source_id", "purchase_date", "book_age", "has_api_data",
             F.coalesce("_rating", F.lit(rating_fill).cast("double")).alias("rating_clean"),
             F.coalesce("_pages", F.lit(pages_fill).cast("double")).alias("pages_clean"),
-            "category_encoded", "item_price", "quantity", "profit").dropna()
-        out.write.parquet(f"{run}/features")
+            "category_encoded", "item_price", "quantity", "profit")
+        out.dropna(subset=[c for c in out.columns if c != "purchase_date"]).write.parquet(f"{run}/features")
         return run
 
     return common.remember(spark, data_dir, "enriched-features", build, as_of_year=as_of_year)
 
 
 def prepare_enriched_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{enriched_features_run(spark, data_dir)}/features")
+    return spark.read.parquet(f"{enriched_features_run(spark, data_dir)}/features").drop("purchase_date")
 
 
 def book_features(spark: SparkSession, data_dir: str) -> DataFrame:
