@@ -1,11 +1,16 @@
 """Exact top-k search with BM25 over a sharded inverted index.
 
-Each shard indexes a run of documents.  A query is a whole text, whose frequent words
-occur in most documents.  So their part of the scores is a product of matrices, in single
-precision, and rarer terms are added from their postings.  Documents that may be among
-the best within the rounding error are then scored in full precision, term by term.
-Weights come from statistics of the whole collection, so that the shards'
-results can be merged exactly.
+Each shard indexes a run of documents, in small blocks of similar ones.  For every term
+the largest weight in each block is known, so the sum over a query's terms bounds the
+scores in a block.  As in block-max WAND, blocks whose bound can't reach the k-th best
+score so far are skipped.
+
+A query is a whole text, whose frequent words occur in most documents.  So many queries
+are taken at once, and the frequent words' part of the scores in a block is a product of
+matrices, in single precision; rarer terms are added from their postings.  Documents that
+may be among the best within the rounding error are then scored in full precision, term
+by term.  Weights come from statistics of the whole collection, so that the shards' results
+can be merged exactly.
 """
 
 from __future__ import annotations
@@ -18,13 +23,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.llm.shingles import NOT_ALPHANUMERIC, text_words
-from shelfmart.session import materialize
+from shelfmart.session import materialize, new_run_dir
 
 K1, B = 1.2, 0.75
 
 # Limits of a shard: documents and postings.
 SHARD_DOCS, SHARD_POSTINGS = 1 << 14, 1 << 23
 
+# Documents in a block, and the blocks that are scored first to know a mark for the others.
+BLOCK_DOCS, FIRST_BLOCKS = 64, 2
+
 # Terms in one of so many documents of a shard are common, up to a number that bounds the matrix.
 COMMON_EVERY, COMMON_TERMS = 20, 1 << 10
 
@@ -32,6 +40,8 @@ COMMON_EVERY, COMMON_TERMS = 20, 1 << 10
 QUERY_BLOCK = 1 << 21
 QUERY_ROWS = 256
 
+_FOUND = "query_id long, doc_id long, score double"
+_RANKED = "query_id long, rank int, doc_id long, score double"
 _INDEX = ["ids", "lengths", "terms", "starts", "docs", "counts"]
 
 
@@ -51,6 +61,9 @@ def build_index(docs: DataFrame) -> DataFrame:
         ids, lengths, found, size = [], [], [], 0
 
         def shard() -> pa.RecordBatch:
+            # Texts with the same most frequent word, mostly of one language, and of similar length lie together.
+            order = np.lexsort((lengths, [terms[np.argmax(counts)] for terms, counts in found]))
+            ids[:], lengths[:], found[:] = ([x[i] for i in order] for x in (ids, lengths, found))
             docs = np.repeat(np.arange(len(ids), dtype=np.int32), [len(terms) for terms, _ in found])
             terms = np.concatenate([terms for terms, _ in found])
             counts = np.concatenate([counts for _, counts in found]).astype(np.int32)
@@ -137,9 +150,20 @@ class ShardSearcher:
         for row, term in enumerate(common):
             own = slice(self.starts[term], self.starts[term + 1])
             self.common[row, self.docs[own]] = self.weights[own]
+        self.edges = np.append(np.arange(0, len(self.ids), BLOCK_DOCS), len(self.ids))
+        self.common_most = np.maximum.reduceat(self.common, self.edges[:-1], axis=1)
+        # The postings of a term in one block are a run, as they are in the order of documents.
+        block = self.docs // BLOCK_DOCS
+        new = np.diff(block, prepend=-1) != 0
+        new[self.starts[:-1]] = True
+        runs = np.flatnonzero(new)
+        self.run_blocks, self.run_most = block[runs], np.maximum.reduceat(self.weights, runs)
+        self.run_starts = np.searchsorted(runs, self.starts)
         # More than the relative error of a sum of so many products, all of them positive.
         self.slack = 4 * (len(common) + 8) * 2.0 ** -24
         self.factors = np.zeros(len(terms))
+        # Pairs of a query and a block: those scored, and all.
+        self.scored_blocks = self.all_blocks = 0
 
     def search(self, starts: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int,
                best: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -157,19 +181,49 @@ class ShardSearcher:
             common = rows >= 0
             asked = np.zeros((len(edges) - 1, len(self.common)), np.float32)
             asked[query[common], rows[common]] = factors[common]
-            scores = asked @ self.common
             bounds = np.searchsorted(query, np.arange(len(edges)))
+            rare = [(at[a:b][~common[a:b]], factors[a:b][~common[a:b]]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            marks = np.array([known[-1] if len(known) == k else 0 for _, known in best[first:first + QUERY_ROWS]])
+            scores = self._scores(asked, rare, marks, k)
             for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-                rare = ~common[a:b]
-                found.append(self._best(scores[i], at[a:b], factors[a:b], rare, k, *best[first + i]))
+                found.append(self._best(scores[i], at[a:b], factors[a:b], k, *best[first + i]))
         return found
 
-    def _best(self, scores: np.ndarray, at: np.ndarray, factors: np.ndarray, rare: np.ndarray, k: int,
+    def _scores(self, asked: np.ndarray, rare: list[tuple[np.ndarray, np.ndarray]], marks: np.ndarray, k: int) -> np.ndarray:
+        """Scores of all documents for each query, but for blocks that can't hold one of its ``k`` best.
+
+        There a score lacks its common terms.  ``marks`` are scores that the best must reach."""
+        scores = np.zeros((len(asked), len(self.ids)), np.float32)
+        most = asked @ self.common_most
+        for i, (at, factors) in enumerate(rare):
+            sizes = self.sizes[at]
+            places = _places(self.starts[at], sizes)
+            scores[i] = np.bincount(self.docs[places], self.weights[places] * np.repeat(factors, sizes), len(self.ids))
+            sizes = self.run_starts[at + 1] - self.run_starts[at]
+            places = _places(self.run_starts[at], sizes)
+            most[i] += np.bincount(self.run_blocks[places], self.run_most[places] * np.repeat(factors, sizes), most.shape[1])
+
+        def add_common(wanted: np.ndarray) -> None:
+            self.scored_blocks += int(wanted.sum())
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                own, rows = slice(self.edges[block], self.edges[block + 1]), np.flatnonzero(wanted[:, block])
+                if len(rows) == len(asked):
+                    scores[:, own] += asked @ self.common[:, own]
+                else:
+                    scores[rows, own] += asked[rows] @ self.common[:, own]
+
+        self.all_blocks += most.size
+        first = np.zeros(most.shape, bool)
+        np.put_along_axis(first, np.argsort(-most, axis=1)[:, :FIRST_BLOCKS], True, axis=1)
+        add_common(first)
+        if len(self.ids) >= k:
+            marks = np.maximum(marks, np.partition(scores, -k, axis=1)[:, -k])
+        add_common(~first & (most * (1 + self.slack) >= marks[:, None] * (1 - self.slack)))
+        return scores
+
+    def _best(self, scores: np.ndarray, at: np.ndarray, factors: np.ndarray, k: int,
               docs: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Add the ``rare`` terms to one query's ``scores``, and merge its best documents with the given ones."""
-        sizes = self.sizes[at[rare]]
-        places = _places(self.starts[at[rare]], sizes)
-        scores = scores + np.bincount(self.docs[places], self.weights[places] * np.repeat(factors[rare], sizes), len(self.ids))
+        """Merge the best documents by one query's ``scores`` with the given ones, scored in full precision."""
         near = np.flatnonzero(scores > (known[-1] * (1 - self.slack) if len(known) == k else 0))
         if len(near) > k:
             least = np.partition(scores[near], -k)[-k]
@@ -200,8 +254,8 @@ def _mean_length(index: DataFrame) -> float:
     return words / docs if docs else 1.0
 
 
-def _search_block(index: DataFrame, asked: pa.Table, mean_length: float, k: int) -> DataFrame:
-    """Each shard's best documents for the queries in ``asked``, whose rows are in query order."""
+def _search_block(index: DataFrame, asked: pa.Table, mean_length: float, k: int, path: str) -> None:
+    """Append the best documents for the queries in ``asked``, whose rows are in query order, to the table at ``path``."""
     ids = asked["query_id"].to_numpy()
     starts = np.append(np.flatnonzero(np.diff(ids, prepend=ids[0] - 1)), len(ids))
     queries = index.sparkSession.sparkContext.broadcast(
@@ -220,7 +274,11 @@ def _search_block(index: DataFrame, asked: pa.Table, mean_length: float, k: int)
              pa.array(np.concatenate([docs for docs, _ in best])), pa.array(np.concatenate([s for _, s in best]))],
             names=["query_id", "doc_id", "score"])
 
-    return index.select(*_INDEX).mapInArrow(run, "query_id long, doc_id long, score double")
+    found = index.select(*_INDEX).mapInArrow(run, _FOUND)
+    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+    (found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+          .select("query_id", "rank", "doc_id", "score").write.mode("append").parquet(path))
+    queries.destroy()
 
 
 def search(docs: DataFrame, queries: DataFrame, id_col: str, text_col: str, k: int = 10) -> DataFrame:
@@ -229,8 +287,8 @@ def search(docs: DataFrame, queries: DataFrame, id_col: str, text_col: str, k: i
     ``id_col`` and ``text_col`` name the same columns of both tables; ids are integers.
     A document that is also a query finds itself.  Ties go to the smaller id.  Null
     ids and texts without a word are neither found nor asked for.  Every term of a query
-    text counts, as often as it occurs there.  Queries go to the shards in blocks of
-    bounded size.
+    text counts, as often as it occurs there.  Queries go to the shards in groups of
+    bounded size; each group's results are written before the next one starts.
     """
     spark = docs.sparkSession
     docs, queries = (x.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) for x in (docs, queries))
@@ -238,12 +296,10 @@ def search(docs: DataFrame, queries: DataFrame, id_col: str, text_col: str, k: i
     mean_length = _mean_length(index)
     asked = materialize(query_terms(queries, index), "search-queries")
     blocks = -(-asked.count() // QUERY_BLOCK)
-    found = spark.createDataFrame([], "query_id long, doc_id long, score double")
+    path = new_run_dir(spark, "search-results")
+    spark.createDataFrame([], _RANKED).write.parquet(path)
     for block in range(blocks):
         part = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).sort("query_id", "term").toArrow()
-        if not part.num_rows:
-            continue
-        found = found.union(_search_block(index, part, mean_length, k))
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return (found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
-                 .select("query_id", "rank", "doc_id", "score"))
+        if part.num_rows:
+            _search_block(index, part, mean_length, k, path)
+    return spark.read.schema(_RANKED).parquet(path)

@@ -2,6 +2,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from shelfmart.llm import search as engine
@@ -32,6 +33,8 @@ def test_search_matches_scoring_every_document(spark, monkeypatch, shard_docs, c
     monkeypatch.setattr(engine, "COMMON_TERMS", common_terms)
     monkeypatch.setattr(engine, "QUERY_BLOCK", 900)
     monkeypatch.setattr(engine, "QUERY_ROWS", 4)
+    monkeypatch.setattr(engine, "BLOCK_DOCS", 4)
+    monkeypatch.setattr(engine, "FIRST_BLOCKS", 1)
     docs = odd_documents(spark)
     queries = docs.where("doc_id % 4 = 0")
     texts = {r.doc_id: r.text for r in docs.collect()}
@@ -51,3 +54,18 @@ def test_nothing_to_search(spark):
     docs, none = odd_documents(spark), no_documents(spark)
     assert engine.search(none, docs, "doc_id", "text").count() == 0
     assert engine.search(docs, none, "doc_id", "text").count() == 0
+
+
+def test_blocks_that_cannot_hold_a_best_document_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(engine, "BLOCK_DOCS", 10)
+    rows = [(i, " ".join(["der" if i % 2 else "the"] * 3 + [f"w{i % 2}x{i % (7 + j)}" for j in range(9)])) for i in range(600)]
+    docs = spark.createDataFrame(rows, "id long, text string").coalesce(1)
+    index = engine.build_index(docs)
+    asked = engine.query_terms(docs.where("id < 40"), index).sort("query_id", "term").toPandas()
+    starts = np.append(np.flatnonzero(np.diff(asked.query_id, prepend=-1)), len(asked))
+    shard = engine.ShardSearcher([index.first()[name] for name in engine._INDEX], 12.0)
+    best = shard.search(starts, asked.term.to_numpy().view(np.uint64), asked.weight.to_numpy(), 5, [(np.zeros(0, np.int64), np.zeros(0))] * 40)
+    assert shard.scored_blocks <= 0.55 * shard.all_blocks, "texts of the other language are never scored"
+    scores = expected_scores(dict(rows), {i: text for i, text in rows[:40]})
+    for query, (_, found) in enumerate(best):
+        assert list(found) == pytest.approx(sorted(scores[query].values(), reverse=True)[:5])
