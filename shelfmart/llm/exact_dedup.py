@@ -71,6 +71,8 @@ def repeated_slots(fingerprints: DataFrame, bitmap_bits: int) -> np.ndarray:
 
         def message() -> pa.RecordBatch:
             values = np.sort(np.concatenate(held))
+            # Two of a kind tell the owner that it repeats; more of a common text would only fill its task.
+            values = values[np.append([True, True], values[2:] != values[:-2])[:len(values)]]
             owners, starts = np.unique(values >> (FINGERPRINT_BITS - owner_bits), return_index=True)
             coded = []
             for owner, own in zip(owners, np.split(values, starts[1:]), strict=True):
