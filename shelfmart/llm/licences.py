@@ -173,6 +173,20 @@ _MARK = "\x01"
 _OTHER = rf"[^\p{{L}}\p{{N}}{_MARK}]++"
 _BETWEEN = rf"{_OTHER}(?:(?:rem|dnl)\b(?<=\n[ \t@]{{0,9}}(?:rem|dnl)){_OTHER})*"
 
+# Licences to choose from: "under A or B", "under either of A or B", and lists after such words.
+# Each is read as a sentence of its own, unless the sentence says that it isn't so licensed.
+_VERBS = "licensed|released|distributed|available|published|provided|offered"
+_NOT = "not|never|no longer|isn.?t|aren.?t"
+_NAME = r"(?=\[?(?:apache|mit|(?:[23]-clause |new |modified |simplified )?bsd|gnu|[al]?gpl|isc|mozilla|mpl|boost|unlicense)\b)"
+# Up to 250 characters of a sentence, with one version number in it.
+_SO_FAR = r"[^.]{0,250}(?:\d[.]\d[^.]{0,80})?"
+_FIRST_CHOICE = (r"(?i)\bunder\s+(?:either|both|any|one)(?:\s+of)?\b(?:\s+the\s+following(?:\s+licen[cs]es)?)?"
+                 rf"[^\p{{L}}\p{{N}}]*(?:the\s+)?{_NAME}")
+_NEXT_CHOICE = (rf"(?i),?\s\(?(?:and/or|or|and)\s+(?:under\s+)?(?:the\s+)?{_NAME}"
+                r"(?<=\b(?:licen[cs]e|mit|bsd|isc|gpl|apache|v?\d)[)\x22]?,?\s\(?(?:and/or|or|and)\s{1,9}(?:under\s{1,9})?(?:the\s{1,9})?)"
+                rf"(?<=\bunder\b{_SO_FAR})(?<!\b(?:{_NOT})\s(?:\w{{1,12}}\s)?(?:{_VERBS})\sunder\b{_SO_FAR})"
+                rf"|\n[^\p{{L}}\p{{N}}\n]*(?:the\s+)?{_NAME}(?<=\bunder\s{{1,9}}(?:either|both|any|one)\b[\s\S]{{0,400}})")
+
 # What differs between texts of one licence, in normal sentences: where a sentence begins,
 # the names of projects and holders, and the words around a licence's name.
 _SAME = [
@@ -182,10 +196,13 @@ _SAME = [
      r"|this is free and unencumbered |you may obtain a copy )", ""),
     (r"^neither the names? of .* (?=may be used to endorse )", "neither name "),
     (r"^.* is free software you can redistribute it and or modify it under (?:the )?terms of (?:the )?", "free software under "),
-    (r"^.*\b(?:licensed|released|distributed|available|published|provided|offered) under (?:the )?(?:terms (?:and conditions )?of )?"
+    (rf"^.*\b(?:{_NOT})(?: \w+)? (?:{_VERBS}) under .*$", ""),
+    (rf"^.*\b(?:{_VERBS}) under (?:the )?(?:terms (?:and conditions )?of )?"
      r"(?:the |an |a )?", "under "),
     (r"^license (?=\w)", "under "),
     (r"^(under .*?) (?:please )?see (?:the )?(?:accompanying )?(?:file )?(?:license|copying)\b.*$", r"\1"),
+    (r"^(under .*?) license (?:apache|mit|bsd|gpl|lgpl|isc)\b.*$", r"\1"),
+    (r"^(under .*?) at your (?:option|choice)$", r"\1"),
     (r"^(under .*) license$", r"\1"),
     (r"(?:gnu )?\b(?:lesser general public license|lgpl)", "lgpl"),
     (r"(?:gnu )?\b(?:affero general public license|agpl)", "agpl"),
@@ -206,6 +223,12 @@ def _sentences(text: Column, ends: str) -> Column:
     return F.split(F.regexp_replace(marked, _BETWEEN, " "), f" ?{_MARK} ?")
 
 
+def _each_choice(text: Column) -> Column:
+    """``text`` with a sentence for each licence that may be chosen."""
+    each = F.regexp_replace(F.regexp_replace(text, _NEXT_CHOICE, ". under "), _FIRST_CHOICE, "under ")
+    return F.when(text.rlike(r"(?i)\bunder\b"), each).otherwise(text)
+
+
 def normal_sentence(sentence: str) -> str:
     """Lower-case letters and digits, with one space for what is between."""
     return " ".join("".join(c if c.isalnum() else " " for c in sentence.lower()).split())
@@ -249,11 +272,12 @@ def scan_licences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     ``sentences``, the identifiers found.  Texts are read twice: line by line, and with
     single line breaks as spaces, for licences that are wrapped.  A rule matches its
     identifiers in a row, whatever unknown text lies between.  Its sentences are then
-    used up for the rules after it, and a licence is listed once.  Licences that only an SPDX
+    used up for the rules after it, and a licence is listed once.  Of licences to choose from, all
+    are listed; one that the text says it does not have is not.  Licences that only an SPDX
     tag names come last, with the rule ``tag``.  Null or empty texts have empty lists.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    hinted = F.when(F.lower(text).rlike(_HINT), text).otherwise("")
+    hinted = F.when(F.lower(text).rlike(_HINT), _each_choice(text)).otherwise("")
     read = docs.select(
         F.col(id_col), _known_sentences(_sentences(hinted, f"{_SENTENCE_END}|{_LINE_END}")).alias("by_line"),
         _known_sentences(_sentences(hinted, f"{_SENTENCE_END}|{_BLANK_LINE}")).alias("by_paragraph"),

@@ -26,6 +26,21 @@ def test_named_licences_and_their_like(spark):
     ]) == [[("MIT", "named")], [("CC-BY-NC-4.0", "named")], [("Apache-2.0", "named"), ("GPL-3.0-only", "named")], [], [], [], [], []]
 
 
+def test_choices_and_negation(spark):
+    both = {"Apache-2.0", "MIT"}
+    texts = [
+        ("Licensed under the MIT License or the Apache License, Version 2.0, at your option.", both),
+        ("Licensed under either of\n\n * Apache License, Version 2.0\n   (LICENSE-APACHE or http://www.apache.org/licenses/LICENSE-2.0)\n"
+         " * MIT license\n   (LICENSE-MIT or http://opensource.org/licenses/MIT)\n\nat your option.\n", both),
+        ("This crate is licensed under either the MIT License or the GPL v3.", {"MIT", "GPL-3.0-only"}),
+        ("This project is not licensed under the GPL v3.", set()),
+        ("It isn't released under the MIT License or the GPL v3.", set()),
+        ("The tool is released under the MIT License. He studied at Harvard and MIT.", {"MIT"}),
+        ("Under the bridge lie Boston and MIT.", set()),
+    ]
+    assert [{licence for licence, _ in row} for row in found(spark, [t for t, _ in texts])] == [want for _, want in texts]
+
+
 def test_order_of_sentences_matters(spark):
     parts = [SENTENCES[name][0] for name in ("bsd-source", "bsd-grant", "bsd-binary")]
     assert found(spark, [". ".join(parts)]) == [[]]
