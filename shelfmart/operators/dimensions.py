@@ -161,25 +161,12 @@ def with_lifetime_totals(customers: DataFrame, fact: DataFrame) -> DataFrame:
     return customers.join(totals.withColumnRenamed("customer_code", "customer_id"), "customer_id")
 
 
-def merge_customer_totals(current: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Upsert lifetime totals with the totals of ``new_lines``.
-
-    ``current`` holds customer_code, first_purchase_date, total_purchases and
-    total_amount_spent.  The caller passes only lines not merged before.
-    """
-    fresh = customer_totals(new_lines).select(
-        "customer_code",
-        F.col("first_purchase_date").alias("_f"),
-        F.col("total_purchases").alias("_n"),
-        F.col("total_amount_spent").alias("_s"))
-    merged = current.join(fresh, "customer_code", "full_outer")
-    return merged.select(
-        "customer_code",
-        F.least("first_purchase_date", "_f").alias("first_purchase_date"),
-        (F.coalesce(F.col("total_purchases").cast("long"), F.lit(0)) +
-         F.coalesce("_n", F.lit(0))).alias("total_purchases"),
-        F.coalesce(F.col("total_amount_spent") + F.col("_s"), "total_amount_spent", "_s")
-         .cast("decimal(22,2)").alias("total_amount_spent"))
+def sum_customer_totals(parts: DataFrame) -> DataFrame:
+    """One row per customer from ``parts``, lifetime totals of different lines."""
+    return parts.groupBy("customer_code").agg(
+        F.min("first_purchase_date").alias("first_purchase_date"),
+        F.sum("total_purchases").alias("total_purchases"),
+        F.sum("total_amount_spent").cast("decimal(22,2)").alias("total_amount_spent"))
 
 
 AUDITED_WITH_UPDATE = {"dim_book", "dim_customer"}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,8 +63,17 @@ def _profile(df: DataFrame, distinct) -> DataFrame:
 
 
 def profile_distinct(df: DataFrame) -> DataFrame:
-    """Exact distinct non-null values per column, with type and non-null count."""
-    return _profile(df, F.count_distinct)
+    """Exact distinct non-null values per column, with type and non-null count.
+
+    Each column is read and grouped on its own, so a frequent value shuffles as one row per
+    task, and no row is repeated for every column."""
+    def column(c: str) -> DataFrame:
+        values = df.groupBy(F.col(f"`{c}`").alias("value")).agg(F.count(F.col(f"`{c}`")).alias("n"))
+        return values.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("non_null_count"), F.count("value").alias("distinct_count")).select(
+            F.lit(c).alias("column_name"), F.lit(type_name(df.schema[c].dataType)).alias("data_type"),
+            "non_null_count", "distinct_count")
+
+    return reduce(DataFrame.unionAll, [column(c) for c in df.columns])
 
 
 def profile_distinct_approx(df: DataFrame, rsd: float = 0.02) -> DataFrame:

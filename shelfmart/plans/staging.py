@@ -11,6 +11,7 @@ from shelfmart.operators.facts import assign_range
 from shelfmart.plans import common
 from shelfmart.session import materialize, new_run_dir
 from shelfmart.sources import tables
+from shelfmart.sources.load_log import LoadLog
 
 # Expected rows in SQL (DuckDB): the typed staging lines with their broken rules.
 # Other expected-rows queries build on it as a common table expression.
@@ -227,43 +228,37 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
             .orderBy("id").limit(n))
 
 
-def write_lifetime_state(totals: DataFrame, merged_ids: DataFrame, path: str) -> None:
-    """Write customer totals and the ids of the lines in them as one table.
+def add_lifetime_part(log: LoadLog, totals: DataFrame, ids: DataFrame) -> None:
+    """Add customer totals and the ids (``source_id``) of the lines in them to ``log``, both or neither."""
+    folder = log.new_folder()
+    ids.select("source_id").write.parquet(f"{folder}/ids")
+    totals.select("customer_code", "first_purchase_date", F.col("total_purchases").cast("long"),
+                  F.col("total_amount_spent").cast("decimal(22,2)")).write.parquet(f"{folder}/totals")
+    log.finish(f"part-{len(log)}", folder)
 
-    One write commits both, so that a stop can't leave totals without their ids."""
-    rows = totals.withColumn("part", F.lit("totals")).unionByName(
-        merged_ids.select("source_id", F.lit("ids").alias("part")), allowMissingColumns=True)
-    rows.write.partitionBy("part").parquet(path)
 
+def merge_lifetime_totals(log: LoadLog, lines: DataFrame) -> DataFrame:
+    """Merge the ``lines`` that ``log`` doesn't hold yet; returns the totals of all customers.
 
-def lifetime_state(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The totals and the merged ids of a state folder."""
-    rows = spark.read.parquet(path)
-    return (rows.where("part = 'totals'").drop("part", "source_id"),
-            rows.where("part = 'ids'").select("source_id"))
-
-
-def merge_lifetime_step(spark: SparkSession, state_path: str, lines: DataFrame, out_path: str) -> DataFrame:
-    """Merge the ``lines`` that ``state_path`` doesn't hold yet into a new state at
-    ``out_path``.  Repeating the step with the same lines changes no total."""
-    totals, merged = lifetime_state(spark, state_path)
-    new_lines = materialize(lines.join(merged.withColumnRenamed("source_id", "id"), "id", "left_anti"), "merge-lines")
-    write_lifetime_state(dims.merge_customer_totals(totals, new_lines),
-                         merged.union(new_lines.select("id")), out_path)
-    return lifetime_state(spark, out_path)[0]
+    A merge writes the totals and ids of its new lines only.  Readers add the parts up, so
+    repeating it with the same lines changes no total."""
+    merged = log.table("ids")
+    new = lines if merged is None else lines.join(merged.withColumnRenamed("source_id", "id"), "id", "left_anti")
+    new = materialize(new.select("id", "customer_code", "purchase_date", "total_amount"), "merge-lines")
+    add_lifetime_part(log, dims.customer_totals(new), new.withColumnRenamed("id", "source_id"))
+    return dims.sum_customer_totals(log.table("totals"))
 
 
 def merge_customer_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lifetime totals after merging unprocessed accepted lines into the
-    customer dimension of the processed load."""
+    """Lifetime totals after merging unprocessed accepted lines into those of the
+    processed load's customer dimension."""
     wh = common.warehouse(spark, data_dir, processed_only=True)
-    run = new_run_dir(spark, "customer-merge")
-    write_lifetime_state(wh.customers().select("customer_code", "first_purchase_date", "total_purchases",
-                                               "total_amount_spent"), wh.table("load_log"), f"{run}/before")
+    log = LoadLog(spark, new_run_dir(spark, "customer-merge"))
+    add_lifetime_part(log, wh.customers(), wh.table("load_log"))
     staging = tables.staging(spark, data_dir)
     waiting = stg.accepted_lines(stg.stage_sales(
         staging.where(~F.coalesce(F.col("processed"), F.lit(False)))))
-    return dims.report_types(merge_lifetime_step(spark, f"{run}/before", waiting, f"{run}/after"))
+    return dims.report_types(merge_lifetime_totals(log, waiting))
 
 
 # Expected rows in SQL (DuckDB): one row per day of the calendar.

@@ -14,6 +14,7 @@ from shelfmart.plans import reports, staging
 from shelfmart.plans import warehouse as wh_plan
 from shelfmart.session import new_run_dir
 from shelfmart.sources import tables
+from shelfmart.sources.load_log import LoadLog
 from tests.oracle import assert_same_rows, rows_of_spark
 
 
@@ -55,13 +56,16 @@ def test_merge_step_is_repeatable(spark, sf0001):
     run = new_run_dir(spark, "t-merge")
     wh = staging.common.warehouse(spark, sf0001, processed_only=True)
     totals = wh.customers().select("customer_code", "first_purchase_date", "total_purchases", "total_amount_spent")
-    staging.write_lifetime_state(totals, wh.table("load_log"), f"{run}/t0")
+    log = LoadLog(spark, run)
+    staging.add_lifetime_part(log, totals, wh.table("load_log"))
     lines = tables.staging(spark, sf0001)
     waiting = stg.accepted_lines(stg.stage_sales(
         lines.where(~F.coalesce(F.col("processed"), F.lit(False)))))
-    once = staging.merge_lifetime_step(spark, f"{run}/t0", waiting, f"{run}/t1")
-    twice = staging.merge_lifetime_step(spark, f"{run}/t1", waiting, f"{run}/t2")
+    once = staging.merge_lifetime_totals(log, waiting)
+    assert log.last("ids").count() == waiting.count(), "a merge writes its own lines' ids only"
+    twice = staging.merge_lifetime_totals(LoadLog(spark, run), waiting)
     assert sorted(rows_of_spark(once)) == sorted(rows_of_spark(twice))
+    assert LoadLog(spark, run).last("ids").count() == LoadLog(spark, run).last("totals").count() == 0
     assert_same_rows(dims.report_types(once), sf0001, staging.MERGE_CUSTOMER_LIFETIME_SQL)
 
 
@@ -95,7 +99,7 @@ def test_large_totals_are_kept_and_never_become_null(spark):
     lines = spark.createDataFrame([("A", day, Decimal("9999999999.99")), ("A", day, Decimal("0.02")), ("B", day, None)],
                                   "customer_code string, purchase_date date, total_amount decimal(12,2)")
     totals = dims.customer_totals(lines)
-    merged = {r.customer_code: r for r in dims.merge_customer_totals(totals, lines).collect()}
+    merged = {r.customer_code: r for r in dims.sum_customer_totals(totals.union(dims.customer_totals(lines))).collect()}
     assert merged["A"].total_amount_spent == Decimal("20000000000.02") and merged["A"].total_purchases == 4
     assert merged["B"].total_amount_spent is None
     with pytest.raises(Exception, match="total_amount_spent exceeds"):
