@@ -9,10 +9,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from shelfmart.operators import features as fx
 from shelfmart.operators import metrics as mx
+from shelfmart.operators import models
 from shelfmart.operators.ordering import exact_median, sequence_numbers
 from shelfmart.plans import modeling
 from shelfmart.session import new_run_dir
@@ -160,6 +163,27 @@ def test_cross_validation_covers_every_model(spark, sf0001):
     assert len(rows) == 3 and all(r.folds == 2 and r.cv_r2_mean <= 1 and r.cv_r2_std >= 0 for r in rows)
 
 
+def test_trees_on_groups_equal_trees_on_rows(spark):
+    rnd = random.Random(5)
+    rows = [(i, float(rnd.randint(0, 7)), float(rnd.randint(0, 3)), rnd.gauss(0, 1)) for i in range(4000)]
+    df = spark.createDataFrame([(i, a, b, a * b + e) for i, a, b, e in rows], "source_id long, a double, b double, profit double")
+    frame = models.regression_frame(df, features=["a", "b"]).repartition(3)
+    groups = models.group_rows(frame)
+    assert groups.count() < 2000 and groups.agg(F.sum("_weight")).first()[0] == 4000
+    tree = DecisionTreeRegressor(featuresCol="features_vec", labelCol="_label", maxDepth=4, minInstancesPerNode=150)
+    by_rows = {r.source_id: r.prediction for r in tree.fit(frame).transform(frame).collect()}
+    by_groups = models.fit(tree.setWeightCol("_weight"), frame, groups).transform(frame).collect()
+    assert all(math.isclose(r.prediction, by_rows[r.source_id], abs_tol=1e-9) for r in by_groups)
+
+
+def test_groups_do_not_grow_with_the_values_of_a_feature(spark):
+    df = spark.range(20_000).select(F.col("id").alias("source_id"), (F.col("id") % 5000).alias("a"), F.lit(1.0).alias("profit"))
+    frame = models.regression_frame(df, features=["a"])
+    groups = models.group_rows(frame).withColumn("a", vector_to_array("features_vec")[0])
+    assert groups.select("a").distinct().count() == models.MAX_BINS
+    assert groups.agg(F.max("_weight")).first()[0] <= 100 and groups.agg(F.sum("_weight")).first()[0] == 20_000
+
+
 def test_unseen_values_get_extra_code(spark):
     vocab = {"category": spark.createDataFrame([("A", 0), ("B", 1)], "value string, code int")}
     rows = spark.createDataFrame([("A",), ("Z",)], "category string")
