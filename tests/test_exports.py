@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 from shelfmart import schemas
 from shelfmart.plans import exports, reports
 from shelfmart.session import new_run_dir
-from shelfmart.sources import tables
+from shelfmart.sources import csv_files, tables
 from shelfmart.sources.csv_files import read_csv, write_csv
 from shelfmart.sources.sales_export import read_sales_export
 
@@ -90,3 +92,11 @@ def test_exports_match_sql(spark, sf001, odd):
     for d in (sf001, odd):
         assert_same_rows(exports.export_csv_roundtrip(spark, d), d, exports.EXPORT_CSV_ROUNDTRIP_SQL)
         assert_same_rows(exports.extract_for_modeling(spark, d), d, exports.EXTRACT_FOR_MODELING_SQL)
+
+
+def test_files_hold_a_limited_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILE_ROWS", 10)
+    path = new_run_dir(spark, "t-csv-files")
+    write_csv(spark.range(25).coalesce(1), path)
+    back = read_csv(spark, path, spark.range(0).schema).groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in back) == [5, 10, 10]
