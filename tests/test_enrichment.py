@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmart.operators.transports import RecordedVolumeSearch
 from shelfmart.plans import enrichment as jobs
 from tests import brute
 from tests.oracle import assert_same_rows
@@ -156,3 +157,14 @@ def test_enriched_books_and_extract_match_sql(spark, data_dir):
                      reports.ENRICHED_BOOK_DIMENSION_SQL)
     assert_same_rows(reports.sales_book_extract(spark, data_dir), data_dir,
                      reports.SALES_BOOK_EXTRACT_SQL)
+
+
+def test_recorded_bodies_are_not_broadcast(spark, capsys):
+    # Queries and replies made up for the test; the last query repeats the first.
+    replies = spark.createDataFrame([(1, "a", "ok", 200, "A"), (2, "b", "ok", 200, "B"), (3, "a", "ok", 200, "later")],
+                                    "reply_id long, query string, status string, http_status int, body string")
+    asked = spark.createDataFrame([(1, "a"), (2, "c"), (3, "a")], "k int, query string")
+    found = RecordedVolumeSearch(replies, keep=True).request(asked, "query")
+    assert sorted((r.k, r.status, r.body) for r in found.collect()) == [(1, "ok", "A"), (2, "error", None), (3, "ok", "A")]
+    found.explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
