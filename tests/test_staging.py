@@ -51,3 +51,14 @@ def test_duplicates_keep_null_positions_apart(spark):
     df = spark.createDataFrame(rows, "id long, x string, y string")
     got = sorted(tuple(r) for r in duplicate_lines(df, ["x", "y"]).collect())
     assert got == [(2, 1, 2), (4, 3, 3), (5, 3, 3)]
+
+
+def test_outer_white_space_goes_and_inner_stays(spark):
+    from shelfmart.functions.text import strip_unicode_space
+    # Python also counts the separators 1C to 1F as white space, Unicode doesn't.
+    chars = [chr(c) for c in range(1, 0xD800) if not 0x1C <= c <= 0x1F]
+    gap = " \u3000" * 200_000
+    texts = [c + "a" + c for c in chars] + [f"\u00a0b{gap}b\n", gap, "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = [r[0] for r in rows.orderBy("id").select(strip_unicode_space("text")).collect()]
+    assert got == [t if t is None else t.strip() for t in texts]
