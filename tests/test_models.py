@@ -119,6 +119,26 @@ def test_stratified_quota_and_repeatability(spark):
     assert fx.class_quotas({0: 3, 1: 4}, 0.2) == {0: 1, 1: 1}
 
 
+def test_split_sorts_only_rows_near_the_quotas(spark, monkeypatch):
+    # Some ids repeat.
+    rows = spark.range(20_000).select(
+        (F.col("id") % 19_000).alias("source_id"), (F.col("id") % 3 == 0).cast("int").alias("is_high_profit"))
+    numbered = []
+
+    def number(df, *args, **kwargs):
+        numbered.append(df.count())
+        return sequence_numbers(df, *args, **kwargs)
+
+    monkeypatch.setattr(fx, "sequence_numbers", number)
+    got = fx.stratified_split(rows).withColumn("h", F.xxhash64(F.lit(42), "source_id")).collect()
+    assert sum(numbered) < 200
+    quotas = fx.class_quotas({c: sum(r["is_high_profit"] == c for r in got) for c in (0, 1)}, 0.2)
+    for c, quota in quotas.items():
+        own = sorted((r["h"], r["source_id"], r["split"]) for r in got if r["is_high_profit"] == c)
+        last = own[quota - 1][:2]
+        assert all((split == "test") == ((h, i) <= last) for h, i, split in own)
+
+
 def test_scaler_uses_population_deviation(spark):
     df = spark.createDataFrame([([1.0, 5.0],), ([3.0, 5.0],)], "features array<double>")
     stats = fx.fit_scaler(df, 2)
