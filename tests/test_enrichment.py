@@ -168,3 +168,8 @@ def test_recorded_bodies_are_not_broadcast(spark, capsys):
     assert sorted((r.k, r.status, r.body) for r in found.collect()) == [(1, "ok", "A"), (2, "error", None), (3, "ok", "A")]
     found.explain()
     assert "SortMergeJoin" in capsys.readouterr().out
+
+
+def test_enriched_lines_are_packed_tightly(spark, sf0001):
+    files = spark.read.parquet(f"{jobs.google_books_run(spark, sf0001)}/parquet").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
