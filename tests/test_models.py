@@ -204,6 +204,21 @@ def test_groups_do_not_grow_with_the_values_of_a_feature(spark):
     assert groups.agg(F.max("_weight")).first()[0] <= 100 and groups.agg(F.sum("_weight")).first()[0] == 20_000
 
 
+def test_grouping_reads_the_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        read.add(1)
+        return float(value % 5000)
+
+    df = spark.range(0, 20_000, 1, 8).select(F.col("id").alias("source_id"), counted("id").alias("a"), F.lit(1.0).alias("profit"))
+    groups = models.group_rows(models.regression_frame(df, features=["a"]))
+    assert groups.agg(F.sum("_weight")).first()[0] == 20_000
+    # The number of features is taken from a first row.
+    assert 20_000 <= read.value < 30_000
+
+
 def test_unseen_values_get_extra_code(spark):
     vocab = {"category": spark.createDataFrame([("A", 0), ("B", 1)], "value string, code int")}
     rows = spark.createDataFrame([("A",), ("Z",)], "category string")
