@@ -165,6 +165,8 @@ def test_classifier_floor_and_reload(spark, sf001):
     before = {r["source_id"]: (r["prediction"], round(r["probability"], 12)) for r in preds.collect()}
     after = {r["source_id"]: (r["prediction"], round(r["probability"], 12)) for r in again.collect()}
     assert before == after
+    # The features are stored once; beside the scaled ones are only the columns to fit and score.
+    assert set(spark.read.parquet(f"{run}/scaled").columns) == {"source_id", "is_high_profit", "split", "scaled_features"}
     # Pending lines can be scored again in the same session.
     scores = [sorted(map(tuple, modeling.batch_score_profit(spark, sf001).collect())) for _ in range(2)]
     assert scores[0] == scores[1] and all(r[1] in (0, 1) and 0 <= r[2] <= 1 for r in scores[0])
