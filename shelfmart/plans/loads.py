@@ -82,6 +82,8 @@ def append_load(log: LoadLog, name: str, lines: DataFrame, ranges: DataFrame, lo
     run_together([lambda table=table: _write_new_members(log, accepted, table, path) for table in MEMBERS])
 
     books, customers, categories, locations = (log.table(t, also=path) for t in MEMBERS)
+    # These two grow with the sales.  As broadcasts, all members would pass through Spark's driver at every load.
+    books, customers = books.hint("merge"), customers.hint("merge")
     totals = dims.customer_totals(accepted).join(customers, "customer_code").drop("customer_code")
     first = F.min_by(F.struct("id", "category"), "id").alias("first")
     run_together([

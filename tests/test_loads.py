@@ -6,11 +6,12 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.operators import dimensions as dims
 from shelfmart.operators import staging as stg
-from shelfmart.plans import reports, staging
+from shelfmart.plans import loads, reports, staging
 from shelfmart.plans import warehouse as wh_plan
 from shelfmart.session import new_run_dir
 from shelfmart.sources import tables
@@ -104,3 +105,23 @@ def test_large_totals_are_kept_and_never_become_null(spark):
     assert merged["B"].total_amount_spent is None
     with pytest.raises(Exception, match="total_amount_spent exceeds"):
         dims.report_types(totals).collect()
+
+
+def test_a_load_sends_no_growing_dimension_through_the_driver(spark, sf0001, monkeypatch):
+    plans = []
+
+    def seen(build):
+        def wrapped(*args, **options):
+            if isinstance(args[0], DataFrame):
+                plans.append(args[0]._jdf.queryExecution().executedPlan().toString())
+            rows = build(*args, **options)
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return rows
+        return wrapped
+
+    monkeypatch.setattr(loads, "fact_sales", seen(loads.fact_sales))
+    monkeypatch.setattr(dims, "sequence_numbers", seen(dims.sequence_numbers))
+    loads.append_load(LoadLog(spark, new_run_dir(spark, "t-load")), "first", tables.staging(spark, sf0001),
+                      tables.profit_ranges(spark, sf0001))
+    joins = [line for plan in plans for line in plan.splitlines() if "Join [title" in line or "Join [customer_code" in line]
+    assert len(joins) >= 4 and all("SortMergeJoin" in line for line in joins)
